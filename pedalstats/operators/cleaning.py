@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from pedalstats.functions.calendar import month_start
 from pedalstats.functions.geometry import nearest_centroid
+from pedalstats.functions.parsing import COORDINATE_PAIR_PATTERN as _PAIR
+from pedalstats.functions.parsing import ISO_DATETIME_PATTERN as _ISO
+from pedalstats.functions.parsing import NUMBER_PATTERN as _NUM
+from pedalstats.functions.parsing import PLAIN_DECIMAL_PATTERN as _PLAIN
 from pedalstats.functions.parsing import (
     canonical_coordinates,
     parse_number,
@@ -190,3 +194,98 @@ def regression_readings(
     return with_zone(kept, centroids).select(
         "sensor_id", "site", "ts", "passages", "lat", "lon", "year", "zone"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the input tables registered as
+# views under their names; tests compare the Spark jobs with them.
+
+# count_rows typed with the cleaning rules: _ts (UTC wall time), _passages, _lat, _lon.
+TYPED_COUNT_ROWS_SQL = f"""
+SELECT *,
+  regexp_extract(reading_time, '{_ISO}', 2) AS _zone,
+  CASE WHEN regexp_full_match(reading_time, '{_ISO}')
+       THEN try_cast(regexp_extract(reading_time, '{_ISO}', 1) AS TIMESTAMP) END AS _wall,
+  CASE WHEN length(_zone) = 6
+       THEN (CASE WHEN left(_zone, 1) = '-' THEN -1 ELSE 1 END)
+            * (CAST(substr(_zone, 2, 2) AS INTEGER) * 60 + CAST(substr(_zone, 5, 2) AS INTEGER))
+       ELSE 0 END AS _offset,
+  _wall - to_minutes(_offset) AS _ts,
+  CASE WHEN regexp_full_match(hourly_count, '{_PLAIN}') THEN try_cast(hourly_count AS DOUBLE) END AS _passages,
+  CASE WHEN regexp_full_match(coordinates, '{_PAIR}') THEN trim(regexp_extract(coordinates, '{_PAIR}', 1)) END AS _lat_text,
+  CASE WHEN regexp_full_match(coordinates, '{_PAIR}') THEN trim(regexp_extract(coordinates, '{_PAIR}', 2)) END AS _lon_text,
+  CASE WHEN regexp_full_match(_lat_text, '{_NUM}') THEN try_cast(_lat_text AS DOUBLE) END AS _lat_num,
+  CASE WHEN regexp_full_match(_lon_text, '{_NUM}') THEN try_cast(_lon_text AS DOUBLE) END AS _lon_num,
+  CASE WHEN _lat_num IS NOT NULL AND _lon_num IS NOT NULL THEN _lat_num END AS _lat,
+  CASE WHEN _lat_num IS NOT NULL AND _lon_num IS NOT NULL THEN _lon_num END AS _lon
+FROM count_rows
+"""
+
+# Nearest centroid of each distinct (lat, lon) of a relation named ``points``.
+NEAREST_CENTROID_SQL = """
+SELECT p.lat, p.lon,
+  first(c.zone ORDER BY sqrt((p.lat - c.lat) * (p.lat - c.lat) + (p.lon - c.lon) * (p.lon - c.lon)), c.zone) AS zone,
+  min(sqrt((p.lat - c.lat) * (p.lat - c.lat) + (p.lon - c.lon) * (p.lon - c.lon))) AS distance
+FROM (SELECT DISTINCT lat, lon FROM points WHERE lat IS NOT NULL AND lon IS NOT NULL) p, zone_centroids c
+GROUP BY p.lat, p.lon
+"""
+
+CLEAN_COUNTS_SQL = f"""
+WITH typed AS ({TYPED_COUNT_ROWS_SQL}),
+points AS (
+  SELECT sensor_id, site_name AS site, _ts AS ts, _passages AS passages, _lat AS lat, _lon AS lon
+  FROM typed
+  WHERE extra_fields IS NULL AND _ts IS NOT NULL AND _passages >= 0 AND _lat IS NOT NULL AND _lon IS NOT NULL
+),
+zoned AS ({NEAREST_CENTROID_SQL})
+SELECT points.sensor_id, points.site, points.ts, points.passages, points.lat, points.lon,
+  CAST(year(points.ts) AS INTEGER) AS year, CAST(date_trunc('month', points.ts) AS DATE) AS month,
+  CAST(zoned.zone AS INTEGER) AS zone
+FROM points JOIN zoned ON points.lat = zoned.lat AND points.lon = zoned.lon
+"""
+
+FILTER_FUNNEL_SQL = f"""
+WITH typed AS ({TYPED_COUNT_ROWS_SQL}),
+flags AS (
+  SELECT _ts IS NOT NULL AS a, _passages IS NOT NULL AS b, coalesce(_passages >= 0, false) AS c,
+         _lat IS NOT NULL AND _lon IS NOT NULL AS d
+  FROM typed WHERE extra_fields IS NULL
+),
+counts AS (
+  SELECT count(*) AS n0, count(*) FILTER (WHERE a) AS n1, count(*) FILTER (WHERE a AND b) AS n2,
+         count(*) FILTER (WHERE a AND b AND c) AS n3, count(*) FILTER (WHERE a AND b AND c AND d) AS n4
+  FROM flags
+)
+SELECT 1 AS step, 'valid_time' AS step_name, n0 AS rows_in, n1 AS rows_kept, n0 - n1 AS rows_removed FROM counts
+UNION ALL SELECT 2, 'valid_count', n1, n2, n1 - n2 FROM counts
+UNION ALL SELECT 3, 'non_negative', n2, n3, n2 - n3 FROM counts
+UNION ALL SELECT 4, 'valid_coordinates', n3, n4, n3 - n4 FROM counts
+"""
+
+BAD_READING_QUARANTINE_SQL = f"""
+WITH typed AS ({TYPED_COUNT_ROWS_SQL})
+SELECT sensor_id, site_name, hourly_count, reading_time, coordinates, extra_fields, source_file,
+  CASE WHEN extra_fields IS NOT NULL THEN 'overlong'
+       WHEN _ts IS NULL THEN 'bad_time'
+       WHEN _passages IS NULL THEN 'bad_count'
+       WHEN _passages < 0 THEN 'negative_count'
+       ELSE 'bad_coordinates' END AS reason
+FROM typed
+WHERE NOT (extra_fields IS NULL AND _ts IS NOT NULL AND coalesce(_passages >= 0, false)
+           AND _lat IS NOT NULL AND _lon IS NOT NULL)
+"""
+
+REGRESSION_READINGS_SQL = f"""
+WITH typed AS ({TYPED_COUNT_ROWS_SQL}),
+points AS (
+  SELECT sensor_id, site_name AS site, _ts AS ts, _passages AS passages, _lat AS lat, _lon AS lon
+  FROM typed
+  WHERE extra_fields IS NULL AND year(_ts) BETWEEN 2021 AND 2024 AND hour(_ts) BETWEEN 7 AND 22
+    AND sensor_id IS NOT NULL AND site_name IS NOT NULL AND _passages IS NOT NULL
+    AND _lat IS NOT NULL AND _lon IS NOT NULL
+),
+zoned AS ({NEAREST_CENTROID_SQL})
+SELECT points.sensor_id, points.site, points.ts, points.passages, points.lat, points.lon,
+  CAST(year(points.ts) AS INTEGER) AS year, CAST(zoned.zone AS INTEGER) AS zone
+FROM points JOIN zoned ON points.lat = zoned.lat AND points.lon = zoned.lon
+"""

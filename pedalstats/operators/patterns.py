@@ -17,6 +17,7 @@ from pedalstats.functions.calendar import (
     time_band,
 )
 from pedalstats.functions.parsing import to_local_wall_time
+from pedalstats.operators.cleaning import CLEAN_COUNTS_SQL
 
 COMMUTE_COLUMNS = [
     "year",
@@ -137,3 +138,73 @@ def remote_work_trend(ratios: DataFrame) -> DataFrame:
         )
         .withColumn("verdict", verdict)
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the input tables.
+
+
+def _commute_sql(local_clock: bool) -> str:
+    t = "timezone('Europe/Paris', ts AT TIME ZONE 'UTC')" if local_clock else "ts"
+    return "WITH clean_counts AS (" + CLEAN_COUNTS_SQL + f""")
+, kept AS (
+  SELECT {t} AS t, passages FROM clean_counts
+), per_year AS (
+  SELECT CAST(year(t) AS INTEGER) AS year,
+    coalesce(sum(passages) FILTER (WHERE hour(t) IN (7, 8, 9)), 0.0) AS morning,
+    coalesce(sum(passages) FILTER (WHERE hour(t) IN (17, 18, 19)), 0.0) AS evening,
+    coalesce(sum(passages) FILTER (WHERE hour(t) NOT IN (7, 8, 9, 17, 18, 19)), 0.0) AS other
+  FROM kept WHERE isodow(t) <= 5 AND month(t) NOT IN (7, 8)
+  GROUP BY year(t)
+)
+SELECT year, morning, evening, other, morning + evening AS commute, morning + evening + other AS total,
+  CASE WHEN morning + evening + other <> 0
+       THEN CAST(100 AS DOUBLE) * (morning + evening) / (morning + evening + other) END AS commute_pct,
+  CASE WHEN morning + evening + other <> 0
+       THEN CAST(100 AS DOUBLE) * other / (morning + evening + other) END AS other_pct
+FROM per_year
+"""
+
+
+COMMUTE_SHARE_SQL = _commute_sql(local_clock=False)
+COMMUTE_SHARE_LOCAL_CLOCK_SQL = _commute_sql(local_clock=True)
+
+COMMUTE_SHARE_OVERALL_SQL = "WITH yearly AS (" + COMMUTE_SHARE_SQL + """)
+, sums AS (SELECT sum(morning) AS morning, sum(evening) AS evening, sum(commute) AS commute,
+                  sum(other) AS other, sum(total) AS total FROM yearly HAVING count(*) > 0)
+SELECT 'morning' AS band, morning AS passages, CASE WHEN total <> 0 THEN CAST(100 AS DOUBLE) * morning / total END AS pct FROM sums
+UNION ALL SELECT 'evening', evening, CASE WHEN total <> 0 THEN CAST(100 AS DOUBLE) * evening / total END FROM sums
+UNION ALL SELECT 'commute', commute, CASE WHEN total <> 0 THEN CAST(100 AS DOUBLE) * commute / total END FROM sums
+UNION ALL SELECT 'other', other, CASE WHEN total <> 0 THEN CAST(100 AS DOUBLE) * other / total END FROM sums
+"""
+
+REMOTE_WORK_RATIO_SQL = "WITH clean_counts AS (" + CLEAN_COUNTS_SQL + """)
+, per_year AS (
+  SELECT CAST(year(ts) AS INTEGER) AS year,
+    coalesce(sum(passages) FILTER (WHERE isodow(ts) IN (1, 5)), 0.0) AS edge,
+    coalesce(sum(passages) FILTER (WHERE isodow(ts) IN (2, 3, 4)), 0.0) AS mid
+  FROM clean_counts
+  WHERE isodow(ts) <= 5 AND month(ts) NOT IN (7, 8) AND hour(ts) IN (7, 8, 9, 17, 18, 19)
+  GROUP BY year(ts)
+)
+SELECT year, edge, mid, CASE WHEN mid <> 0 THEN edge / mid END AS edge_mid_ratio,
+  edge / 2.0 AS edge_per_day, mid / 3.0 AS mid_per_day,
+  CASE WHEN mid / 3.0 <> 0 THEN (edge / 2.0) / (mid / 3.0) END AS per_day_ratio
+FROM per_year
+"""
+
+REMOTE_WORK_TREND_SQL = "WITH ratios AS (" + REMOTE_WORK_RATIO_SQL + """)
+, ends AS (
+  SELECT min(year) AS first_year, max(year) AS last_year, arg_min(per_day_ratio, year) AS first_ratio,
+    arg_max(per_day_ratio, year) AS last_ratio
+  FROM ratios HAVING count(*) > 0
+), changed AS (
+  SELECT *, CASE WHEN first_ratio IS NOT NULL AND last_ratio IS NOT NULL AND first_ratio <> 0
+                 THEN CAST(100 AS DOUBLE) * (last_ratio / first_ratio - 1) END AS pct_change
+  FROM ends
+)
+SELECT first_year, last_year, first_ratio, last_ratio, pct_change,
+  CASE WHEN pct_change IS NULL THEN NULL WHEN pct_change < -5 THEN 'probable'
+       WHEN pct_change < 0 THEN 'possible' ELSE 'none' END AS verdict
+FROM changed
+"""

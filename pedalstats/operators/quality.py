@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalstats.functions.calendar import month_label
+from pedalstats.functions.parsing import NUMBER_PATTERN
 from pedalstats.functions.parsing import (
     canonical_coordinates,
     has_utc_offset,
@@ -21,6 +22,8 @@ from pedalstats.functions.parsing import (
     parse_ts_utc,
     split_coordinates,
 )
+from pedalstats.operators.cleaning import CLEAN_COUNTS_SQL, TYPED_COUNT_ROWS_SQL
+from pedalstats.sources.history import CONSOLIDATE_HISTORY_SQL, HEADER_COLUMNS, HISTORY_COLUMNS
 
 
 def _stack_columns(counts: DataFrame, columns: list[str], value_names: list[str]) -> str:
@@ -211,8 +214,6 @@ def reconcile_null_counts(count_rows: DataFrame, layouts: DataFrame, history: Da
 
     A column missing from a file's header counts every line of that file as null.
     """
-    from pedalstats.sources.history import HEADER_COLUMNS
-
     columns = list(HEADER_COLUMNS.values()) + ["source_file"]
     presence = layouts.select(
         F.col("file_name").alias("_file"),
@@ -309,3 +310,94 @@ def reading_time_parse(count_rows: DataFrame, time_zone: str = "Europe/Paris") -
         parse_ts_utc("raw").alias("utc_ts"),
         parse_ts_local("raw", time_zone).alias("local_ts"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the input tables.
+
+_HISTORY = "WITH history AS (" + CONSOLIDATE_HISTORY_SQL + ")\n"
+_CLEAN = "WITH clean_counts AS (" + CLEAN_COUNTS_SQL + ")\n"
+_TYPED = "WITH typed AS (" + TYPED_COUNT_ROWS_SQL + ")\n"
+
+TABLE_SHAPE_SQL = """
+SELECT source_file, count(*) AS n_rows, CAST(9 AS INTEGER) AS n_columns FROM count_rows GROUP BY source_file
+UNION ALL
+SELECT NULL, count(*), CAST(9 AS INTEGER) FROM count_rows
+"""
+
+MEASURE_SUMMARY_SQL = _HISTORY + f"""
+, v AS (
+  SELECT CASE WHEN regexp_full_match(hourly_count, '{NUMBER_PATTERN}') THEN try_cast(hourly_count AS DOUBLE) END AS v
+  FROM history
+)
+SELECT count(v) AS n_values, coalesce(sum(v), 0.0) AS total, avg(v) AS mean, median(v) AS median,
+  max(v) AS max, min(v) AS min
+FROM v WHERE v IS NOT NULL
+"""
+
+DISTINCT_COUNTS_SQL = _HISTORY + """
+SELECT count(DISTINCT sensor_id) AS n_sensors, count(DISTINCT site_name) AS n_sites FROM history
+"""
+
+ROWS_PER_YEAR_SQL = _CLEAN + "SELECT year, count(*) AS n_rows FROM clean_counts GROUP BY year"
+
+YEAR_COVERAGE_SQL = _TYPED + """
+, t AS (SELECT year(_ts) AS year FROM typed WHERE extra_fields IS NULL),
+tot AS (SELECT count(*) AS all_rows, count(year) AS valid FROM t)
+SELECT CAST(year AS INTEGER) AS year, count(*) AS n_rows,
+  CAST(100 AS DOUBLE) * count(*) / any_value(valid) AS pct,
+  CAST(100 AS DOUBLE) * any_value(valid) / any_value(all_rows) AS valid_pct
+FROM t, tot WHERE year IS NOT NULL GROUP BY year
+"""
+
+TIME_SPAN_SQL = _CLEAN + """
+SELECT min(ts) AS first_ts, max(ts) AS last_ts,
+  CAST(floor((epoch(max(ts)) - epoch(min(ts))) / 86400) AS BIGINT) AS days
+FROM clean_counts
+"""
+
+CLEAN_SUMMARY_SQL = _CLEAN + """
+SELECT count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts, min(year) AS min_year,
+  max(year) AS max_year, list_sort(list_distinct(list(zone))) AS zones, sum(passages) AS total_passages
+FROM clean_counts
+"""
+
+NULL_PROFILE_SQL = _HISTORY + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) - count({c}) AS n_null, count({c}) AS n_non_null,
+  CASE WHEN count(*) > 0 THEN CAST(100 AS DOUBLE) * (count(*) - count({c})) / count(*) END AS pct_null,
+  CASE WHEN count(*) > 0 THEN 100 - CAST(100 AS DOUBLE) * (count(*) - count({c})) / count(*) END AS pct_non_null
+FROM history"""
+    for c in HISTORY_COLUMNS
+)
+
+TOP_SITES_SQL = _HISTORY + """
+, per_site AS (SELECT site_name, count(*) AS n FROM history WHERE site_name IS NOT NULL GROUP BY site_name),
+total AS (SELECT count(*) AS t FROM history)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, site_name) AS INTEGER) AS rank, site_name, n AS n_rows,
+  CAST(100 AS DOUBLE) * n / t AS pct
+FROM per_site, total
+QUALIFY rank <= 10
+"""
+
+PREVIEW_ROWS_SQL = _HISTORY + """
+SELECT * FROM history
+ORDER BY source_file NULLS LAST, sensor_id NULLS LAST, reading_time NULLS LAST, site_name NULLS LAST,
+  hourly_count NULLS LAST, install_date NULLS LAST, photo_url NULLS LAST, coordinates NULLS LAST,
+  file_year NULLS LAST
+LIMIT 5
+"""
+
+RECONCILE_ROW_COUNTS_SQL = _HISTORY + """
+, parts AS (SELECT count(*) AS parts_rows FROM count_rows WHERE extra_fields IS NULL),
+whole AS (SELECT count(*) AS whole_rows FROM history)
+SELECT parts_rows, whole_rows, parts_rows = whole_rows AS equal FROM parts, whole
+"""
+
+CO_MISSINGNESS_SQL = _HISTORY + """
+SELECT coordinates IS NULL AS coordinates_null, count(*) AS n_rows
+FROM history WHERE site_name IS NULL GROUP BY coordinates IS NULL
+"""
+
+DISTINCT_MONTHS_SQL = _CLEAN + """
+SELECT month, strftime(month, '%Y-%m') AS label, count(*) AS n_rows FROM clean_counts GROUP BY month
+"""

@@ -20,6 +20,7 @@ from pedalstats.functions.geometry import (
     point_strictly_in_shape,
 )
 from pedalstats.functions.parsing import extract_number, plain_decimal_text
+from pedalstats.operators.cleaning import CLEAN_COUNTS_SQL, NEAREST_CENTROID_SQL, REGRESSION_READINGS_SQL
 from pedalstats.sources.sizing import broadcast_if_small
 
 OUTER_ZONES = tuple(range(12, 21))
@@ -237,3 +238,48 @@ def zone_disagreement(sites: DataFrame, centroids: Sequence[tuple[int, float, fl
         "zone_label",
         label_zone.alias("label_zone"),
     ).withColumn("agree", F.coalesce(F.col("zone") == F.col("label_zone"), F.lit(False)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the input tables.
+
+NEAREST_ZONE_SQL = (
+    "WITH points AS (" + CLEAN_COUNTS_SQL + ")\n"
+    + "SELECT lat, lon, CAST(zone AS INTEGER) AS zone, distance FROM (" + NEAREST_CENTROID_SQL + ")"
+)
+
+# Regression readings of the 2021-2024 panel, as relation ``panel_rows``.
+_PANEL_ROWS_CTE = (
+    "WITH readings AS (" + REGRESSION_READINGS_SQL + """)
+, panel AS (SELECT sensor_id FROM readings GROUP BY sensor_id HAVING count(DISTINCT year) = 4)
+, panel_rows AS (SELECT * FROM readings WHERE sensor_id IN (SELECT sensor_id FROM panel))
+"""
+)
+
+SENSOR_POSITIONS_SQL = _PANEL_ROWS_CTE + """
+, means AS (
+  SELECT sensor_id, site, round(avg(lat), 6) AS lat, round(avg(lon), 6) AS lon, count(*) AS n_rows
+  FROM panel_rows GROUP BY sensor_id, site
+)
+, points AS (SELECT lat, lon FROM means)
+, zoned AS (""" + NEAREST_CENTROID_SQL + """)
+SELECT m.sensor_id, m.site, m.lat, m.lon, CAST(z.zone AS INTEGER) AS zone,
+  sqrt((m.lat - 48.8566) * (m.lat - 48.8566) + (m.lon - 2.3522) * (m.lon - 2.3522)) AS distance, m.n_rows
+FROM means m JOIN zoned z ON m.lat = z.lat AND m.lon = z.lon
+"""
+
+FARTHEST_SENSOR_PER_ZONE_SQL = "WITH positions AS (" + SENSOR_POSITIONS_SQL + """)
+SELECT zone, sensor_id, site, lat, lon, distance FROM positions
+WHERE zone BETWEEN 12 AND 20
+QUALIFY row_number() OVER (PARTITION BY zone ORDER BY distance DESC, sensor_id, site) = 1
+"""
+
+SELECTION_SUMMARY_SQL = "WITH selected AS (" + FARTHEST_SENSOR_PER_ZONE_SQL + """)
+SELECT count(*) AS n_selected, list_sort(list(zone)) AS zones, avg(distance) AS mean_distance,
+  min(distance) AS min_distance, max(distance) AS max_distance
+FROM selected
+"""
+
+UNCOVERED_ZONES_SQL = "WITH selected AS (" + FARTHEST_SENSOR_PER_ZONE_SQL + """)
+SELECT CAST(z AS INTEGER) AS zone FROM range(12, 21) t(z) WHERE z NOT IN (SELECT zone FROM selected)
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalstats.functions.calendar import month_label
+from pedalstats.operators.cleaning import CLEAN_COUNTS_SQL
 
 DEFAULT_PANEL_YEARS = tuple(range(2018, 2025))
 # Candidate panel periods, tried in order until one has counters.
@@ -199,3 +200,109 @@ def panel_value_range(readings: DataFrame) -> DataFrame:
         F.min("passages").alias("min_passages"),
         F.max("passages").alias("max_passages"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the input tables.
+
+_CLEAN = "WITH clean_counts AS (" + CLEAN_COUNTS_SQL + ")\n"
+
+# Panel of the first non-empty candidate period, as a relation named ``panel``.
+_PANEL_CTE = """
+, c1 AS (SELECT sensor_id FROM clean_counts WHERE year BETWEEN 2018 AND 2024
+         GROUP BY sensor_id HAVING count(DISTINCT year) = 7),
+c2 AS (SELECT sensor_id FROM clean_counts WHERE year BETWEEN 2019 AND 2024
+       GROUP BY sensor_id HAVING count(DISTINCT year) = 6),
+panel AS (
+  SELECT sensor_id, '2018-2024' AS period FROM c1
+  UNION ALL
+  SELECT sensor_id, '2019-2024' AS period FROM c2 WHERE NOT EXISTS (SELECT 1 FROM c1)
+)
+"""
+_PANEL_ANNUAL_CTE = _PANEL_CTE + """
+, annual AS (
+  SELECT year, sum(passages) AS passages FROM clean_counts
+  WHERE sensor_id IN (SELECT sensor_id FROM panel) GROUP BY year
+)
+, indexed AS (
+  SELECT year, passages,
+    CASE WHEN first_value(passages) OVER w <> 0
+         THEN CAST(100 AS DOUBLE) * passages / first_value(passages) OVER w END AS index
+  FROM annual
+  WINDOW w AS (ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+"""
+
+MONTHLY_TOTALS_SQL = _CLEAN + """
+SELECT month, strftime(month, '%Y-%m') AS label, sum(passages) AS passages FROM clean_counts GROUP BY month
+"""
+
+MONTHLY_ZONE_TOTALS_SQL = _CLEAN + """
+SELECT month, zone, sum(passages) AS passages FROM clean_counts GROUP BY month, zone
+"""
+
+_TOP_ZONES_CTE = """
+, per_zone AS (SELECT zone, sum(passages) AS passages FROM clean_counts GROUP BY zone),
+top AS (
+  SELECT CAST(row_number() OVER (ORDER BY passages DESC, zone) AS INTEGER) AS rank, zone, passages,
+    CAST(100 AS DOUBLE) * passages / sum(passages) OVER () AS pct
+  FROM per_zone QUALIFY rank <= 10
+)
+"""
+
+TOP_ZONES_SQL = _CLEAN + _TOP_ZONES_CTE + "SELECT rank, zone, passages, pct FROM top"
+
+TOP_ZONE_SERIES_SQL = _CLEAN + _TOP_ZONES_CTE + """
+SELECT m.month, m.zone, t.rank, sum(m.passages) AS passages
+FROM clean_counts m JOIN top t ON m.zone = t.zone
+GROUP BY m.month, m.zone, t.rank
+"""
+
+CONSTANT_PANEL_SQL = _CLEAN + """
+SELECT sensor_id, count(*) AS n_rows FROM clean_counts WHERE year BETWEEN 2018 AND 2024
+GROUP BY sensor_id HAVING count(DISTINCT year) = 7
+"""
+
+PANEL_WITH_FALLBACK_SQL = _CLEAN + _PANEL_CTE + "SELECT sensor_id, period FROM panel"
+
+PANEL_READINGS_SQL = _CLEAN + _PANEL_CTE + """
+SELECT * FROM clean_counts WHERE sensor_id IN (SELECT sensor_id FROM panel)
+"""
+
+PANEL_COVERAGE_SQL = _CLEAN + _PANEL_CTE + """
+SELECT count(DISTINCT c.sensor_id) AS all_sensors,
+  (SELECT count(*) FROM panel) AS panel_sensors,
+  count(*) AS all_rows,
+  count(*) FILTER (WHERE c.sensor_id IN (SELECT sensor_id FROM panel)) AS panel_rows,
+  CASE WHEN count(*) <> 0 THEN CAST(100 AS DOUBLE)
+       * count(*) FILTER (WHERE c.sensor_id IN (SELECT sensor_id FROM panel)) / count(*) END AS panel_row_pct,
+  (SELECT max(period) FROM panel) AS period
+FROM clean_counts c
+"""
+
+PANEL_VS_ALL_MONTHLY_SQL = _CLEAN + _PANEL_CTE + """
+SELECT month, sum(passages) AS all_passages,
+  coalesce(sum(passages) FILTER (WHERE sensor_id IN (SELECT sensor_id FROM panel)), 0.0) AS panel_passages
+FROM clean_counts GROUP BY month
+"""
+
+PANEL_ANNUAL_TOTALS_SQL = _CLEAN + _PANEL_ANNUAL_CTE + "SELECT year, passages FROM annual"
+
+BASE100_INDEX_SQL = _CLEAN + _PANEL_ANNUAL_CTE + """
+SELECT year, passages, index, index - 100 AS growth FROM indexed
+"""
+
+GROWTH_SUMMARY_SQL = _CLEAN + _PANEL_ANNUAL_CTE + """
+SELECT min(year) AS first_year, max(year) AS last_year, count(*) AS n_years,
+  arg_max(index, year) AS final_index, arg_max(index, year) - 100 AS total_growth,
+  CASE WHEN count(*) > 1 AND arg_min(passages, year) <> 0
+       THEN 100 * (pow(arg_max(passages, year) / arg_min(passages, year), 1.0 / (count(*) - 1)) - 1) END
+    AS compound_rate
+FROM indexed HAVING count(*) > 0
+"""
+
+PANEL_VALUE_RANGE_SQL = _CLEAN + _PANEL_CTE + """
+SELECT min(year) AS min_year, max(year) AS max_year, min(passages) AS min_passages,
+  max(passages) AS max_passages
+FROM clean_counts WHERE sensor_id IN (SELECT sensor_id FROM panel)
+"""

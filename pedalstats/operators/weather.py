@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalstats.functions.calendar import days_in_year, month_label, month_start
+from pedalstats.operators.cleaning import CLEAN_COUNTS_SQL
 
 # Measures requested from the historical-weather service.
 VARIABLES = ("apparent_temperature", "precipitation", "cloudcover")
@@ -264,3 +265,53 @@ def counts_with_weather(clean: DataFrame, hourly: DataFrame) -> DataFrame:
     return with_weather(readings, hourly).select(
         "sensor_id", "site", "ts", "passages", "zone", "temperature", "precipitation", "cloud_cover"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the input tables.
+
+WEATHER_HOURLY_SQL = """
+WITH parsed AS (
+  SELECT response_id, site_name AS site, year, variable, lat, lon, status, fetched_at,
+    CASE WHEN json_valid(body) THEN try_cast(json_extract(body, '$.hourly.time') AS VARCHAR[]) END AS t,
+    CASE WHEN json_valid(body) THEN try_cast(CASE variable
+      WHEN 'apparent_temperature' THEN json_extract(body, '$.hourly.apparent_temperature')
+      WHEN 'precipitation' THEN json_extract(body, '$.hourly.precipitation')
+      WHEN 'cloudcover' THEN coalesce(json_extract(body, '$.hourly.cloudcover'), json_extract(body, '$.hourly.cloud_cover'))
+      END AS DOUBLE[]) END AS v
+  FROM weather_responses
+), chosen AS (
+  SELECT * FROM parsed WHERE status = 200 AND t IS NOT NULL AND v IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY site, year, variable ORDER BY fetched_at DESC, response_id DESC) = 1
+), positions AS (
+  SELECT *, unnest(range(1, least(len(t), len(v)) + 1)) AS i FROM chosen
+)
+SELECT site, CAST(year AS INTEGER) AS year, variable, lat, lon, try_cast(t[i] AS TIMESTAMP) AS ts, v[i] AS value
+FROM positions
+"""
+
+HOURLY_COMPLETENESS_SQL = "WITH hourly AS (" + WEATHER_HOURLY_SQL + """)
+SELECT variable, year, count(DISTINCT site) AS n_sites, count(*) AS actual,
+  count(DISTINCT site) * 24 * dayofyear(make_date(year, 12, 31)) AS expected,
+  count(*) = count(DISTINCT site) * 24 * dayofyear(make_date(year, 12, 31)) AS ok
+FROM hourly GROUP BY variable, year
+"""
+
+COUNTS_WITH_WEATHER_SQL = (
+    "WITH clean_counts AS (" + CLEAN_COUNTS_SQL + "), hourly AS (" + WEATHER_HOURLY_SQL + """)
+SELECT c.sensor_id, c.site, c.ts, c.passages, c.zone, t.value AS temperature, p.value AS precipitation,
+  k.value AS cloud_cover
+FROM clean_counts c
+JOIN hourly t ON t.variable = 'apparent_temperature' AND t.value IS NOT NULL AND t.site = c.site AND t.ts = c.ts
+JOIN hourly p ON p.variable = 'precipitation' AND p.value IS NOT NULL AND p.site = c.site AND p.ts = c.ts
+JOIN hourly k ON k.variable = 'cloudcover' AND k.value IS NOT NULL AND k.site = c.site AND k.ts = c.ts
+"""
+)
+
+WEATHER_EXPORT_SQL = "WITH hourly AS (" + WEATHER_HOURLY_SQL + """)
+SELECT site, CAST(NULL AS VARCHAR) AS zone_label, lat, lon, ts,
+  CASE variable WHEN 'apparent_temperature' THEN 'temperature_apparente'
+                WHEN 'precipitation' THEN 'precipitation_mm'
+                WHEN 'cloudcover' THEN 'cloudcover_pct' END AS measure_name, value
+FROM hourly
+"""

@@ -142,3 +142,37 @@ def load_or_build_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stored = store.load_or_build(spark, path, build, partition_by=["file_year"])
     return stored.select(*HISTORY_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the input tables.
+
+HEADER_LAYOUTS_SQL = """
+SELECT file_name, delimiter, CAST(len(columns) AS INTEGER) AS n_columns, columns,
+  list_contains(columns, 'Installation date') AS has_install_date
+FROM (
+  SELECT file_name,
+    CASE WHEN len(string_split(header_line, ';')) >= 5 THEN ';' ELSE ',' END AS delimiter,
+    list_transform(string_split(header_line, delimiter),
+                   lambda x: regexp_replace(x, '^[\\s"]+|[\\s"]+$', '', 'g')) AS columns
+  FROM source_files
+)
+"""
+
+OVERLONG_ROWS_SQL = """
+SELECT source_file, sensor_id, site_name, hourly_count, reading_time, coordinates, extra_fields
+FROM count_rows WHERE extra_fields IS NOT NULL
+"""
+
+CONSOLIDATE_HISTORY_SQL = (
+    "WITH layouts AS (" + HEADER_LAYOUTS_SQL + ")\nSELECT "
+    + ",\n  ".join(
+        f"CASE WHEN coalesce(list_contains(l.columns, '{name}'), true) THEN r.{column} END AS {column}"
+        for name, column in HEADER_COLUMNS.items()
+    )
+    + """,
+  r.source_file, try_cast(regexp_extract(r.source_file, '^(\\d{4})', 1) AS INTEGER) AS file_year
+FROM count_rows r LEFT JOIN layouts l ON r.source_file = l.file_name
+WHERE r.extra_fields IS NULL
+"""
+)
