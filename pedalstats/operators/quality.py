@@ -93,7 +93,7 @@ def year_coverage(history: DataFrame) -> DataFrame:
 
 def _uniform_key(df: DataFrame, seed: int) -> F.Column:
     """A repeatable number in [0, 1) from the row's content and the seed."""
-    mantissa = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]) & F.lit((1 << 53) - 1)
+    mantissa = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]).bitwiseAND(F.lit((1 << 53) - 1))
     return mantissa.cast("double") / F.lit(float(1 << 53))
 
 

@@ -24,8 +24,9 @@ from pedalstats.operators.cleaning import CLEAN_COUNTS_SQL, NEAREST_CENTROID_SQL
 from pedalstats.sources.sizing import broadcast_if_small
 
 OUTER_ZONES = tuple(range(12, 21))
-# Side of the grid cells (degrees) used to pair positions with candidate shapes.
-DEFAULT_CELL = 0.01
+# Grid cells are a fraction of the largest shape's extent, so every shape
+# covers at most (CELLS_PER_EXTENT + 1)^2 cells whatever its size in degrees.
+CELLS_PER_EXTENT = 4
 
 
 def nearest_zone(clean: DataFrame, centroids: Sequence[tuple[int, float, float]]) -> DataFrame:
@@ -46,11 +47,22 @@ def _zone_cells(zones: DataFrame, cell: float) -> DataFrame:
     )
 
 
-def containing_shapes(points: DataFrame, zones: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+def grid_cell_size(zones: DataFrame) -> float:
+    """Cell side in degrees: the largest bounding-box side of the shapes over CELLS_PER_EXTENT."""
+    extent = zones.agg(
+        F.max(F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat")))
+    ).first()[0]
+    if extent is None or extent <= 0:
+        return 1.0
+    return float(extent) / CELLS_PER_EXTENT
+
+
+def containing_shapes(points: DataFrame, zones: DataFrame, cell: float | None = None) -> DataFrame:
     """(lat, lon, zone_label) for every shape strictly containing a point of ``points``.
 
     ``points`` holds distinct non-null (lat, lon); points in no shape are absent.
     """
+    cell = cell if cell is not None else grid_cell_size(zones)
     cells = broadcast_if_small(_zone_cells(zones, cell))
     keyed = points.select(
         "lat", "lon", F.floor(F.col("lon") / cell).alias("_cx"), F.floor(F.col("lat") / cell).alias("_cy")
@@ -71,7 +83,7 @@ def _distinct_points(df: DataFrame) -> DataFrame:
     return df.select("lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
 
 
-def zone_within(site_readings: DataFrame, zones: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+def zone_within(site_readings: DataFrame, zones: DataFrame, cell: float | None = None) -> DataFrame:
     """Each distinct position with the shape strictly containing it (NULL if none).
 
     A position inside two overlapping shapes gives two rows.
@@ -80,7 +92,7 @@ def zone_within(site_readings: DataFrame, zones: DataFrame, cell: float = DEFAUL
     return points.join(containing_shapes(points, zones, cell), ["lat", "lon"], "left")
 
 
-def sites_per_year(site_readings: DataFrame, zones: DataFrame | None = None, cell: float = DEFAULT_CELL) -> DataFrame:
+def sites_per_year(site_readings: DataFrame, zones: DataFrame | None = None, cell: float | None = None) -> DataFrame:
     """One row per (local year, site name) with the site's first position and district label.
 
     The first row is the smallest (ts, lat, lon) with NULLs last, found by a
@@ -142,7 +154,7 @@ def zone_roster(sites: DataFrame) -> DataFrame:
     )
 
 
-def fill_missing_zone(rows: DataFrame, zones: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+def fill_missing_zone(rows: DataFrame, zones: DataFrame, cell: float | None = None) -> DataFrame:
     """Rows without a district label get the smallest label of a shape containing them.
 
     Only the distinct positions of unlabelled rows are tested; the small
