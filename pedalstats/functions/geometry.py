@@ -34,19 +34,21 @@ def nearest_centroid(
 ) -> Column:
     """Struct (distance, zone) of the nearest centroid; ties go to the lower zone.
 
-    ``centroids`` is a short list of (zone, lat, lon). The search is inlined as
-    one ``least`` over (distance, zone) structs, so it runs per row inside code
-    generation with no join and no shuffle. NULL when lat or lon is NULL.
+    ``centroids`` is a short list of (zone, lat, lon). The distances form one
+    array in zone order; ``array_min`` gives the smallest and
+    ``array_position`` its first (lowest-zone) index, so each distance is
+    computed once per row, inside code generation, with no join and no
+    shuffle. Both fields are NULL when lat or lon is NULL.
     """
     if not centroids:
         raise ValueError("at least one centroid is needed")
     lat, lon = _col(lat), _col(lon)
-    candidates = [
-        F.struct(planar_distance(lat, lon, clat, clon).alias("distance"), F.lit(int(zone)).alias("zone"))
-        for zone, clat, clon in centroids
-    ]
-    best = candidates[0] if len(candidates) == 1 else F.least(*candidates)
-    return F.when(lat.isNotNull() & lon.isNotNull(), best)
+    ordered = sorted(centroids)
+    distances = F.array(*[planar_distance(lat, lon, clat, clon) for _, clat, clon in ordered])
+    best = F.array_min(distances)
+    zones = F.array(*[F.lit(int(z)) for z, _, _ in ordered])
+    position = F.array_position(distances, best)
+    return F.struct(best.alias("distance"), F.get(zones, position.cast("int") - 1).alias("zone"))
 
 
 # Even-odd ray crossing over all rings of one shape, for a point (px, py) =

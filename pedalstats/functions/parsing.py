@@ -43,6 +43,13 @@ def parse_number(c: Column | str, allow_exponent: bool = True, trim: bool = Fals
     return F.when(c.rlike(pattern), c.try_cast("double"))
 
 
+def _offset_suffix(c: Column) -> tuple[Column, Column]:
+    """For text already known to be ISO: (ends in 'Z', ends in +hh:mm or -hh:mm)."""
+    ends_z = F.endswith(c, F.lit("Z"))
+    ends_offset = F.substring(c, -6, 1).isin("+", "-") & (F.substring(c, -3, 1) == ":")
+    return ends_z, ends_offset
+
+
 def has_utc_offset(c: Column | str) -> Column:
     """True when the text ends in 'Z' or a +hh:mm / -hh:mm offset after the time."""
     c = _col(c)
@@ -50,18 +57,27 @@ def has_utc_offset(c: Column | str) -> Column:
 
 
 def _wall_time(c: Column) -> Column:
-    """The date-time part without offset as timestamp_ntz; NULL unless a full valid ISO text."""
-    local_part = F.regexp_extract(c, ISO_DATETIME_PATTERN, 1)
-    return F.when(c.rlike(ISO_DATETIME_PATTERN), local_part.try_cast("timestamp_ntz"))
+    """The date-time part without offset as timestamp_ntz; NULL unless a full valid ISO text.
+
+    One regex checks the whole text; the offset is then cut off by position.
+    """
+    ends_z, ends_offset = _offset_suffix(c)
+    n = F.length(c)
+    wall_text = (
+        F.when(ends_z, c.substr(F.lit(1), n - 1))
+        .when(ends_offset, c.substr(F.lit(1), n - 6))
+        .otherwise(c)
+    )
+    return F.when(c.rlike(ISO_DATETIME_PATTERN), wall_text.try_cast("timestamp_ntz"))
 
 
 def _offset_minutes(c: Column) -> Column:
     """Signed offset in minutes; 0 for 'Z' and for text without offset."""
-    zone = F.regexp_extract(c, ISO_DATETIME_PATTERN, 2)
-    hours = F.substring(zone, 2, 2).try_cast("int")
-    minutes = F.substring(zone, 5, 2).try_cast("int")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    return F.when(F.length(zone) == 6, sign * (hours * 60 + minutes)).otherwise(F.lit(0))
+    _, ends_offset = _offset_suffix(c)
+    hours = F.substring(c, -5, 2).try_cast("int")
+    minutes = F.substring(c, -2, 2).try_cast("int")
+    sign = F.when(F.substring(c, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    return F.when(ends_offset, sign * (hours * 60 + minutes)).otherwise(F.lit(0))
 
 
 def parse_ts_utc(c: Column | str) -> Column:
@@ -71,8 +87,7 @@ def parse_ts_utc(c: Column | str) -> Column:
     but a full valid ISO date-time is NULL. Independent of the session time zone.
     """
     c = _col(c)
-    wall = _wall_time(c)
-    return wall - F.make_dt_interval(F.lit(0), F.lit(0), _offset_minutes(c))
+    return _wall_time(c) - F.make_dt_interval(F.lit(0), F.lit(0), _offset_minutes(c))
 
 
 def to_local_wall_time(utc_ts: Column | str, time_zone: str = "Europe/Paris") -> Column:
@@ -80,37 +95,46 @@ def to_local_wall_time(utc_ts: Column | str, time_zone: str = "Europe/Paris") ->
     return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), _col(utc_ts))
 
 
-def parse_ts_local(c: Column | str, time_zone: str = "Europe/Paris") -> Column:
-    """ISO text to the wall time of ``time_zone`` (timestamp_ntz).
+def local_wall_time_rules(naive: Column, time_zone: str = "Europe/Paris") -> Column:
+    """A local wall time kept as is, except at the clock changes.
 
-    Text with an offset or 'Z' is converted from that instant. Text without
-    offset is already local and kept, except at the clock changes: a time in
-    the hour repeated in autumn is ambiguous and becomes NULL, and a time in
-    the hour skipped in spring becomes the first valid hour after the gap.
+    A time in the hour repeated in autumn is ambiguous and becomes NULL; a
+    time in the hour skipped in spring becomes the first valid hour after
+    the gap. Valid for one-hour changes on the hour.
     """
-    c = _col(c)
     tz = F.lit(time_zone)
     utc = F.lit("UTC")
-    naive = _wall_time(c)
     as_utc = F.convert_timezone(tz, utc, naive)
     back = F.convert_timezone(utc, tz, as_utc)
     hour_later = F.convert_timezone(utc, tz, as_utc + F.make_dt_interval(F.lit(0), F.lit(1)))
-    local_from_naive = (
+    return (
         F.when(hour_later == naive, F.lit(None).cast("timestamp_ntz"))
         .when(back != naive, F.date_trunc("HOUR", back).cast("timestamp_ntz"))
         .otherwise(naive)
     )
-    return F.when(has_utc_offset(c), to_local_wall_time(parse_ts_utc(c), time_zone)).otherwise(
-        local_from_naive
+
+
+def parse_ts_local(c: Column | str, time_zone: str = "Europe/Paris") -> Column:
+    """ISO text to the wall time of ``time_zone`` (timestamp_ntz).
+
+    Text with an offset or 'Z' is converted from that instant. Text without
+    offset is already local and kept, except at the clock changes (see
+    ``local_wall_time_rules``).
+    """
+    c = _col(c)
+    ends_z, ends_offset = _offset_suffix(c)
+    with_offset = to_local_wall_time(parse_ts_utc(c), time_zone)
+    return F.when(ends_z | ends_offset, with_offset).otherwise(
+        local_wall_time_rules(_wall_time(c), time_zone)
     )
 
 
 def coordinate_halves(c: Column | str) -> tuple[Column, Column]:
-    """The latitude and longitude texts of 'lat,lon', split at the first comma."""
+    """The latitude and longitude texts of 'lat,lon', split at the first comma; NULL without comma."""
     c = _col(c)
-    has_pair = c.rlike(COORDINATE_PAIR_PATTERN)
-    lat_text = F.when(has_pair, F.regexp_extract(c, COORDINATE_PAIR_PATTERN, 1))
-    lon_text = F.when(has_pair, F.regexp_extract(c, COORDINATE_PAIR_PATTERN, 2))
+    comma = F.instr(c, ",")
+    lat_text = F.when(comma > 0, F.substring_index(c, ",", 1))
+    lon_text = F.when(comma > 0, c.substr(comma + 1, F.length(c)))
     return lat_text, lon_text
 
 
@@ -119,8 +143,7 @@ def split_coordinates(c: Column | str) -> tuple[Column, Column]:
     lat_text, lon_text = coordinate_halves(c)
     lat = parse_number(lat_text, allow_exponent=True, trim=True)
     lon = parse_number(lon_text, allow_exponent=True, trim=True)
-    both = lat.isNotNull() & lon.isNotNull()
-    return F.when(both, lat), F.when(both, lon)
+    return F.when(lon.isNotNull(), lat), F.when(lat.isNotNull(), lon)
 
 
 def plain_decimal_text(x: Column | str) -> Column:
@@ -133,10 +156,15 @@ def plain_decimal_text(x: Column | str) -> Column:
     return F.when(text.contains("E"), widened).otherwise(text)
 
 
+def canonical_pair(lat: Column | str, lon: Column | str) -> Column:
+    """'lat,lon' of two parsed halves as plain decimals; NULL if either is NULL."""
+    return F.concat(plain_decimal_text(lat), F.lit(","), plain_decimal_text(lon))
+
+
 def canonical_coordinates(c: Column | str) -> Column:
     """'lat,lon' rewritten as plain decimals; NULL if either half is not a number."""
     lat, lon = split_coordinates(c)
-    return F.concat(plain_decimal_text(lat), F.lit(","), plain_decimal_text(lon))
+    return canonical_pair(lat, lon)
 
 
 def extract_number(c: Column | str) -> Column:

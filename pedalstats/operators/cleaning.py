@@ -18,7 +18,7 @@ from pedalstats.functions.parsing import ISO_DATETIME_PATTERN as _ISO
 from pedalstats.functions.parsing import NUMBER_PATTERN as _NUM
 from pedalstats.functions.parsing import PLAIN_DECIMAL_PATTERN as _PLAIN
 from pedalstats.functions.parsing import (
-    canonical_coordinates,
+    canonical_pair,
     parse_number,
     parse_ts_local,
     parse_ts_utc,
@@ -49,19 +49,35 @@ def without_overlong(raw: DataFrame) -> DataFrame:
     return raw
 
 
+def _typed_struct() -> F.Column:
+    """The text fields parsed once: _ts (UTC wall time), _passages, _lat, _lon."""
+    lat, lon = split_coordinates("coordinates")
+    return F.struct(
+        parse_ts_utc("reading_time").alias("_ts"),
+        parse_number("hourly_count", allow_exponent=False).alias("_passages"),
+        lat.alias("_lat"),
+        lon.alias("_lon"),
+    )
+
+
 def typed_fields(raw: DataFrame) -> DataFrame:
     """Adds _ts (UTC wall time), _passages, _lat and _lon parsed from the text fields."""
-    lat, lon = split_coordinates("coordinates")
-    return raw.withColumns(
-        {
-            "_ts": parse_ts_utc("reading_time"),
-            "_passages": parse_number("hourly_count", allow_exponent=False),
-            "_lat": lat,
-            "_lon": lon,
-        }
+    return raw.select("*", _typed_struct().alias("_t")).select(
+        *raw.columns, "_t._ts", "_t._passages", "_t._lat", "_t._lon"
     )
 
 
+def parse_and_keep(raw: DataFrame, keep) -> DataFrame:
+    """Raw columns plus the parsed fields, for the lines where ``keep(parsed)`` holds.
+
+    Parsing and filtering happen in one generator step: the parsed struct is
+    kept or dropped as a whole. A plain filter on parsed columns would be
+    pushed below the parsing projection and evaluate every regex twice.
+    """
+    kept = F.filter(F.array(_typed_struct()), keep)
+    return raw.select(*raw.columns, F.inline(kept))
+
+
 def rule_flags() -> dict[str, F.Column]:
     """Each cleaning rule as a boolean over the typed fields (never NULL)."""
     return {
@@ -83,9 +99,9 @@ def clean_counts(raw: DataFrame, centroids: Sequence[tuple[int, float, float]])
     Keeps lines with a valid time, a number >= 0 and valid coordinates.
     Repeated lines stay repeated (no dedupe).
     """
-    flags = rule_flags()
-    kept = typed_fields(without_overlong(raw)).where(
-        flags["valid_time"] & flags["non_negative"] & flags["valid_coordinates"]
+    kept = parse_and_keep(
+        without_overlong(raw),
+        lambda t: t["_ts"].isNotNull() & (t["_passages"] >= 0) & t["_lat"].isNotNull() & t["_lon"].isNotNull(),
     )
     typed = kept.select(
         F.col("sensor_id"),
@@ -128,20 +144,18 @@ def filter_funnel(raw: DataFrame) -> DataFrame:
 
 def bad_reading_quarantine(count_rows: DataFrame) -> DataFrame:
     """Every line clean_counts drops, with the first rule it fails."""
-    flags = rule_flags()
-    typed = typed_fields(count_rows)
+    lat, lon = split_coordinates("coordinates")
+    passages = parse_number("hourly_count", allow_exponent=False)
     reason = (
         F.when(F.col("extra_fields").isNotNull(), F.lit("overlong"))
-        .when(~flags["valid_time"], F.lit("bad_time"))
-        .when(~flags["valid_count"], F.lit("bad_count"))
-        .when(~flags["non_negative"], F.lit("negative_count"))
-        .when(~flags["valid_coordinates"], F.lit("bad_coordinates"))
-    )
-    return (
-        typed.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(*QUARANTINE_COLUMNS, "reason")
+        .when(parse_ts_utc("reading_time").isNull(), F.lit("bad_time"))
+        .when(passages.isNull(), F.lit("bad_count"))
+        .when(passages < 0, F.lit("negative_count"))
+        .when(lat.isNull() | lon.isNull(), F.lit("bad_coordinates"))
     )
+    # Reason and filter in one generator step, so the parsing runs once per line.
+    flagged = F.filter(F.array(reason), lambda r: r.isNotNull())
+    return count_rows.select(*QUARANTINE_COLUMNS, F.explode(flagged).alias("reason"))
 
 
 def clean_site_readings(raw: DataFrame, time_zone: str = "Europe/Paris") -> DataFrame:
@@ -153,14 +167,16 @@ def clean_site_readings(raw: DataFrame, time_zone: str = "Europe/Paris") -> Data
     """
     named = without_overlong(raw).where(F.col("site_name").isNotNull())
     lat, lon = split_coordinates("coordinates")
-    return named.select(
+    parsed = named.select(
         F.col("site_name").alias("site"),
         parse_ts_local("reading_time", time_zone).alias("ts"),
         parse_number("hourly_count", allow_exponent=False).alias("passages"),
-        canonical_coordinates("coordinates").alias("coordinates"),
         lat.alias("lat"),
         lon.alias("lon"),
     )
+    return parsed.select(
+        "site", "ts", "passages", canonical_pair("lat", "lon").alias("coordinates"), "lat", "lon"
+    )
 
 
 def regression_readings(
@@ -173,15 +189,14 @@ def regression_readings(
 
     Lines missing any of sensor, site, time, count or position are dropped.
     """
-    typed = typed_fields(without_overlong(raw))
-    kept = typed.where(
-        F.year("_ts").isin(*years)
-        & F.hour("_ts").isin(*hours)
-        & F.col("sensor_id").isNotNull()
-        & F.col("site_name").isNotNull()
-        & F.col("_passages").isNotNull()
-        & F.col("_lat").isNotNull()
-        & F.col("_lon").isNotNull()
+    named = without_overlong(raw).where(F.col("sensor_id").isNotNull() & F.col("site_name").isNotNull())
+    kept = parse_and_keep(
+        named,
+        lambda t: F.year(t["_ts"]).isin(*years)
+        & F.hour(t["_ts"]).isin(*hours)
+        & t["_passages"].isNotNull()
+        & t["_lat"].isNotNull()
+        & t["_lon"].isNotNull(),
     ).select(
         F.col("sensor_id"),
         F.col("site_name").alias("site"),

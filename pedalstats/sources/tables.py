@@ -20,9 +20,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A file written as one row group is read by one task, which would leave
+    row-local parsing (regexes, JSON) single-threaded. Large inputs already
+    split into many scan partitions and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_scan(spark.read.parquet(table_path(data_dir, name)))
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
