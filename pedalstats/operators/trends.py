@@ -74,8 +74,9 @@ def constant_panel(clean: DataFrame, years: Sequence[int] = DEFAULT_PANEL_YEARS)
 def panel_with_fallback(clean: DataFrame, candidates=PANEL_CANDIDATES) -> DataFrame:
     """The constant panel of the first candidate period that has counters, with its label.
 
-    One grouping gives each counter's set of years; a scalar subquery tells
-    which candidate is the first non-empty one. No rows if all are empty.
+    One partial aggregation gives each counter's set of years (at most one
+    row per counter); a window over that per-counter table tells which
+    candidate is the first non-empty one. No rows if all are empty.
     """
     all_years = sorted({y for years, _ in candidates for y in years})
     per_sensor = (
@@ -83,19 +84,21 @@ def panel_with_fallback(clean: DataFrame, candidates=PANEL_CANDIDATES) -> DataFr
         .groupBy("sensor_id")
         .agg(F.collect_set("year").alias("_years"))
     )
-    flags = {
-        label: F.size(F.array_except(F.array(*[F.lit(y) for y in years]), F.col("_years"))) == 0
-        for years, label in candidates
-    }
-    flagged = per_sensor.select("sensor_id", *[flag.alias(f"_in_{i}") for i, flag in enumerate(flags.values())])
+    labels = [label for _, label in candidates]
+    flags = [
+        F.size(F.array_except(F.array(*[F.lit(y) for y in years]), F.col("_years"))) == 0
+        for years, _ in candidates
+    ]
+    flagged = per_sensor.select("sensor_id", *[flag.alias(f"_in_{i}") for i, flag in enumerate(flags)])
+    everyone = Window.partitionBy()
     chosen = None
-    for i, label in reversed(list(enumerate(flags))):
-        non_empty = flagged.agg(F.coalesce(F.max(f"_in_{i}"), F.lit(False))).scalar()
-        pick = F.when(non_empty, F.struct(F.lit(i).alias("i"), F.lit(label).alias("period")))
+    for i in reversed(range(len(labels))):
+        non_empty = F.coalesce(F.max(f"_in_{i}").over(everyone), F.lit(False))
+        pick = F.when(non_empty, F.struct(F.lit(i).alias("i"), F.lit(labels[i]).alias("period")))
         chosen = pick if chosen is None else F.coalesce(pick, chosen)
     picked = flagged.withColumn("_pick", chosen)
     member = F.lit(False)
-    for i in range(len(flags)):
+    for i in range(len(labels)):
         member = member | ((F.col("_pick.i") == i) & F.col(f"_in_{i}"))
     return picked.where(F.coalesce(member, F.lit(False))).select(
         "sensor_id", F.col("_pick.period").alias("period")
@@ -113,26 +116,39 @@ def _flag_panel(clean: DataFrame, panel: DataFrame) -> DataFrame:
 
 
 def panel_coverage(clean: DataFrame, panel: DataFrame) -> DataFrame:
-    """Counters and readings overall and in the panel, in one pass over the readings."""
+    """Counters and readings overall and in the panel, as one row.
+
+    The readings are aggregated once; the panel size and label come from the
+    panel table; the two one-row aggregates are combined by a union.
+    """
     flagged = _flag_panel(clean, panel)
     in_panel = F.coalesce(F.col("_in_panel"), F.lit(False))
     totals = flagged.agg(
         F.count_distinct("sensor_id").alias("all_sensors"),
         F.count(F.lit(1)).alias("all_rows"),
         F.count_if(in_panel).alias("panel_rows"),
+        F.lit(None).cast("bigint").alias("panel_sensors"),
+        F.lit(None).cast("string").alias("period"),
     )
     panel_stats = panel.agg(
-        F.count(F.lit(1)).alias("panel_sensors"), F.max("period").alias("period")
+        F.lit(None).cast("bigint").alias("all_sensors"),
+        F.lit(None).cast("bigint").alias("all_rows"),
+        F.lit(None).cast("bigint").alias("panel_rows"),
+        F.count(F.lit(1)).alias("panel_sensors"),
+        F.max("period").alias("period"),
+    )
+    row = totals.unionByName(panel_stats).agg(
+        *[F.max(c).alias(c) for c in ["all_sensors", "panel_sensors", "all_rows", "panel_rows", "period"]]
     )
-    return totals.select(
+    return row.select(
         F.col("all_sensors").cast("bigint"),
-        panel_stats.select("panel_sensors").scalar().cast("bigint").alias("panel_sensors"),
+        F.col("panel_sensors").cast("bigint"),
         F.col("all_rows").cast("bigint"),
         F.col("panel_rows").cast("bigint"),
         F.when(F.col("all_rows") != 0, F.lit(100.0) * F.col("panel_rows") / F.col("all_rows")).alias(
             "panel_row_pct"
         ),
-        panel_stats.select("period").scalar().alias("period"),
+        "period",
     )
 
 

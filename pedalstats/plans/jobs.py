@@ -91,9 +91,10 @@ def _fitted(spark: SparkSession, data_dir: str):
 
 
 def _design_matrix_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The design matrix written once per call, so the fit and the residuals reuse it."""
+    """The sample and design matrix written once per call, so levels, fit and residuals reuse them."""
     run = store.new_run_dir(spark, "design_matrix")
-    return store.store(regression.design_matrix(_regression_sample(spark, data_dir)), run, "design_matrix")
+    sample = store.store(_regression_sample(spark, data_dir), run, "regression_sample")
+    return store.store(regression.design_matrix(sample), run, "design_matrix")
 
 
 # ---------------------------------------------------------------- sources
@@ -416,7 +417,10 @@ def regression_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regression.design_matrix(_regression_sample(spark, data_dir))
+    """Log counts with weather and calendar indicators; the sample is stored first."""
+    run = store.new_run_dir(spark, "design_matrix")
+    sample = store.store(_regression_sample(spark, data_dir), run, "regression_sample")
+    return regression.design_matrix(sample)
 
 
 def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
