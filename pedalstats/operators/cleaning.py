@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalstats.functions.calendar import month_start
-from pedalstats.functions.geometry import nearest_centroid
 from pedalstats.functions.parsing import COORDINATE_PAIR_PATTERN as _PAIR
 from pedalstats.functions.parsing import ISO_DATETIME_PATTERN as _ISO
 from pedalstats.functions.parsing import NUMBER_PATTERN as _NUM
@@ -24,6 +23,7 @@ from pedalstats.functions.parsing import (
     parse_ts_utc,
     split_coordinates,
 )
+from pedalstats.operators.nearest import Centroids, with_nearest_zone
 
 CLEAN_COLUMNS = ["sensor_id", "site", "ts", "passages", "lat", "lon", "year", "month", "zone"]
 SITE_READING_COLUMNS = ["site", "ts", "passages", "coordinates", "lat", "lon"]
@@ -88,12 +88,12 @@ def rule_flags() -> dict[str, F.Column]:
     }
 
 
-def with_zone(df: DataFrame, centroids: Sequence[tuple[int, float, float]]) -> DataFrame:
+def with_zone(df: DataFrame, centroids: Centroids) -> DataFrame:
     """Adds ``zone``: the nearest centroid of (lat, lon)."""
-    return df.withColumn("zone", nearest_centroid("lat", "lon", centroids)["zone"])
+    return with_nearest_zone(df, centroids)
 
 
-def clean_counts(raw: DataFrame, centroids: Sequence[tuple[int, float, float]]) -> DataFrame:
+def clean_counts(raw: DataFrame, centroids: Centroids) -> DataFrame:
     """Typed UTC readings with position, year, month and nearest-centroid zone.
 
     Keeps lines with a valid time, a number >= 0 and valid coordinates.
@@ -181,7 +181,7 @@ def clean_site_readings(raw: DataFrame, time_zone: str = "Europe/Paris") -> Data
 
 def regression_readings(
     raw: DataFrame,
-    centroids: Sequence[tuple[int, float, float]],
+    centroids: Centroids,
     years: Sequence[int] = (2021, 2022, 2023, 2024),
     hours: Sequence[int] = tuple(range(7, 23)),
 ) -> DataFrame:

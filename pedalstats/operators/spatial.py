@@ -13,14 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalstats.functions.geometry import (
-    CITY_CENTRE,
-    nearest_centroid,
-    planar_distance,
-    point_strictly_in_shape,
-)
+from pedalstats.functions.geometry import CITY_CENTRE, planar_distance, point_strictly_in_shape
 from pedalstats.functions.parsing import extract_number, plain_decimal_text
 from pedalstats.operators.cleaning import CLEAN_COUNTS_SQL, NEAREST_CENTROID_SQL, REGRESSION_READINGS_SQL
+from pedalstats.operators.nearest import Centroids, nearest_zones, with_nearest_zone
 from pedalstats.sources.sizing import broadcast_if_small
 
 OUTER_ZONES = tuple(range(12, 21))
@@ -29,11 +25,9 @@ OUTER_ZONES = tuple(range(12, 21))
 CELLS_PER_EXTENT = 4
 
 
-def nearest_zone(clean: DataFrame, centroids: Sequence[tuple[int, float, float]]) -> DataFrame:
+def nearest_zone(clean: DataFrame, centroids: Centroids) -> DataFrame:
     """Each distinct (lat, lon) with its nearest centroid zone and the distance to it."""
-    points = clean.select("lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
-    best = nearest_centroid("lat", "lon", centroids)
-    return points.select("lat", "lon", best["zone"].alias("zone"), best["distance"].alias("distance"))
+    return nearest_zones(clean, centroids)
 
 
 def _zone_cells(zones: DataFrame, cell: float) -> DataFrame:
@@ -178,7 +172,7 @@ def fill_missing_zone(rows: DataFrame, zones: DataFrame, cell: float | None = No
 def sensor_positions(
     readings: DataFrame,
     panel: DataFrame,
-    centroids: Sequence[tuple[int, float, float]],
+    centroids: Centroids,
     centre: tuple[float, float] = CITY_CENTRE,
 ) -> DataFrame:
     """Mean position (6 decimals) per panel counter and site name, nearest zone, distance to centre."""
@@ -188,12 +182,12 @@ def sensor_positions(
         F.round(F.avg("lon"), 6).alias("lon"),
         F.count(F.lit(1)).alias("n_rows"),
     )
-    return means.select(
+    return with_nearest_zone(means, centroids).select(
         "sensor_id",
         "site",
         "lat",
         "lon",
-        nearest_centroid("lat", "lon", centroids)["zone"].alias("zone"),
+        "zone",
         planar_distance("lat", "lon", centre[0], centre[1]).alias("distance"),
         F.col("n_rows").cast("bigint"),
     )
@@ -236,17 +230,16 @@ def uncovered_zones(selected: DataFrame, zones: Sequence[int] = OUTER_ZONES) ->
     return wanted.join(selected.select("zone"), "zone", "left_anti").orderBy("zone")
 
 
-def zone_disagreement(sites: DataFrame, centroids: Sequence[tuple[int, float, float]]) -> DataFrame:
+def zone_disagreement(sites: DataFrame, centroids: Centroids) -> DataFrame:
     """Nearest-centroid zone against the zone number of the containing shape, per site and year."""
-    located = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    zone = nearest_centroid("lat", "lon", centroids)["zone"]
+    located = with_nearest_zone(sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), centroids)
     label_zone = extract_number("zone_label")
     return located.select(
         "year",
         "site",
         "lat",
         "lon",
-        zone.alias("zone"),
+        "zone",
         "zone_label",
         label_zone.alias("label_zone"),
     ).withColumn("agree", F.coalesce(F.col("zone") == F.col("label_zone"), F.lit(False)))

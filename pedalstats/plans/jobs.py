@@ -29,7 +29,7 @@ TIME_ZONE = "Europe/Paris"
 
 
 def _centroids(spark: SparkSession, data_dir: str):
-    return districts.centroid_list(tables.zone_centroids(spark, data_dir))
+    return districts.reference_points(tables.zone_centroids(spark, data_dir))
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

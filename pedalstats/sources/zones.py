@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalstats.operators.nearest import Centroids
+
 from pedalstats.functions.parsing import extract_number
 from pedalstats.sources.sizing import collect_bounded
 
 # Centroid tables are short lists of districts; the nearest-centroid search is
 # inlined into one expression, which stays compact up to this many points.
+# Longer tables are searched with joins (``operators.nearest``).
 MAX_CENTROIDS = 2_000
 
 POLYGON_SCHEMA = "array<array<array<double>>>"
@@ -28,6 +31,17 @@ def centroid_list(zone_centroids: DataFrame) -> list[tuple[int, float, float]]:
     return sorted((int(r["zone"]), float(r["lat"]), float(r["lon"])) for r in rows)
 
 
+def reference_points(zone_centroids: DataFrame) -> Centroids:
+    """The centroid list when it is short enough to inline, else the centroid table itself."""
+    valid = zone_centroids.select("zone", "lat", "lon").where(
+        F.col("zone").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    )
+    rows = valid.limit(MAX_CENTROIDS + 1).collect()
+    if len(rows) > MAX_CENTROIDS:
+        return valid
+    return sorted((int(r["zone"]), float(r["lat"]), float(r["lon"])) for r in rows)
+
+
 def zone_polygons(zone_shapes: DataFrame) -> DataFrame:
     """District shapes as labelled ring lists with bounding boxes.
 
