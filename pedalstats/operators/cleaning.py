@@ -93,16 +93,18 @@ def with_zone(df: DataFrame, centroids: Centroids) -> DataFrame:
     return with_nearest_zone(df, centroids)
 
 
+def is_clean_reading(t: F.Column) -> F.Column:
+    """The cleaning rules over a parsed struct: valid time, a count >= 0 and a valid position."""
+    return t["_ts"].isNotNull() & (t["_passages"] >= 0) & t["_lat"].isNotNull() & t["_lon"].isNotNull()
+
+
 def clean_counts(raw: DataFrame, centroids: Centroids) -> DataFrame:
     """Typed UTC readings with position, year, month and nearest-centroid zone.
 
     Keeps lines with a valid time, a number >= 0 and valid coordinates.
     Repeated lines stay repeated (no dedupe).
     """
-    kept = parse_and_keep(
-        without_overlong(raw),
-        lambda t: t["_ts"].isNotNull() & (t["_passages"] >= 0) & t["_lat"].isNotNull() & t["_lon"].isNotNull(),
-    )
+    kept = parse_and_keep(without_overlong(raw), is_clean_reading)
     typed = kept.select(
         F.col("sensor_id"),
         F.col("site_name").alias("site"),

@@ -15,6 +15,7 @@ from pedalstats.functions.calendar import (
     day_type,
     is_workday_outside_summer,
     time_band,
+    weekday,
 )
 from pedalstats.functions.parsing import to_local_wall_time
 from pedalstats.operators.cleaning import CLEAN_COUNTS_SQL
@@ -140,6 +141,32 @@ def remote_work_trend(ratios: DataFrame) -> DataFrame:
     )
 
 
+def hourly_profile(clean: DataFrame, time_zone: str = "Europe/Paris") -> DataFrame:
+    """Per clock, year, weekday (Monday = 0) and hour: readings, passages and mean passages.
+
+    The weekly pattern behind the commuting and remote-work figures, on the
+    UTC clock ('utc') and on the wall clock of ``time_zone`` ('local'); the
+    year is taken on the same clock. Each reading is emitted once per clock
+    and the grouping combines map-side, so at most 2 x 7 x 24 groups per year
+    leave each task.
+    """
+    clocks = F.array(
+        F.struct(F.lit("utc").alias("clock"), F.col("ts").alias("_t")),
+        F.struct(F.lit("local").alias("clock"), to_local_wall_time("ts", time_zone).alias("_t")),
+    )
+    rows = clean.select("passages", F.inline(clocks))
+    return rows.groupBy(
+        "clock",
+        F.year("_t").alias("year"),
+        weekday("_t").alias("weekday"),
+        F.hour("_t").alias("hour"),
+    ).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.sum("passages").alias("passages"),
+        F.avg("passages").alias("mean_passages"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of the same results over the input tables.
 
@@ -208,3 +235,16 @@ SELECT first_year, last_year, first_ratio, last_ratio, pct_change,
        WHEN pct_change < 0 THEN 'possible' ELSE 'none' END AS verdict
 FROM changed
 """
+
+HOURLY_PROFILE_SQL = "WITH clean_counts AS (" + CLEAN_COUNTS_SQL + """)
+, clocked AS (
+  SELECT 'utc' AS clock, ts AS t, passages FROM clean_counts
+  UNION ALL
+  SELECT 'local', timezone('Europe/Paris', ts AT TIME ZONE 'UTC'), passages FROM clean_counts
+)
+SELECT clock, CAST(year(t) AS INTEGER) AS year, CAST(isodow(t) - 1 AS INTEGER) AS weekday,
+  CAST(hour(t) AS INTEGER) AS hour, count(*) AS n_readings, sum(passages) AS passages,
+  avg(passages) AS mean_passages
+FROM clocked
+GROUP BY ALL
+"""

@@ -22,7 +22,13 @@ from pedalstats.functions.parsing import (
     parse_ts_utc,
     split_coordinates,
 )
-from pedalstats.operators.cleaning import CLEAN_COUNTS_SQL, TYPED_COUNT_ROWS_SQL
+from pedalstats.operators.cleaning import (
+    CLEAN_COUNTS_SQL,
+    TYPED_COUNT_ROWS_SQL,
+    is_clean_reading,
+    parse_and_keep,
+    without_overlong,
+)
 from pedalstats.sources.history import CONSOLIDATE_HISTORY_SQL, HEADER_COLUMNS, HISTORY_COLUMNS
 
 
@@ -312,6 +318,25 @@ def reading_time_parse(count_rows: DataFrame, time_zone: str = "Europe/Paris") -
     )
 
 
+def repeated_readings(count_rows: DataFrame) -> DataFrame:
+    """(sensor, UTC time) keys that the cleaned readings hold more than once.
+
+    Each key comes with its number of copies, the smallest and largest count
+    among them (equal when the copies agree) and the sorted names of the
+    files they come from. Repeated keys make totals count an hour twice, so
+    this is the audit behind the decision to keep or drop them. The grouping
+    combines map-side; a key's file list is bounded by the number of files.
+    """
+    kept = parse_and_keep(without_overlong(count_rows), is_clean_reading)
+    per_key = kept.groupBy("sensor_id", F.col("_ts").alias("ts")).agg(
+        F.count(F.lit(1)).alias("n_copies"),
+        F.min("_passages").alias("min_passages"),
+        F.max("_passages").alias("max_passages"),
+        F.sort_array(F.collect_set("source_file")).alias("source_files"),
+    )
+    return per_key.where(F.col("n_copies") > 1)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of the same results over the input tables.
 
@@ -401,3 +426,13 @@ FROM history WHERE site_name IS NULL GROUP BY coordinates IS NULL
 DISTINCT_MONTHS_SQL = _CLEAN + """
 SELECT month, strftime(month, '%Y-%m') AS label, count(*) AS n_rows FROM clean_counts GROUP BY month
 """
+
+REPEATED_READINGS_SQL = f"""
+WITH typed AS ({TYPED_COUNT_ROWS_SQL})
+SELECT sensor_id, _ts AS ts, count(*) AS n_copies, min(_passages) AS min_passages,
+  max(_passages) AS max_passages, list_sort(list(DISTINCT source_file)) AS source_files
+FROM typed
+WHERE extra_fields IS NULL AND _ts IS NOT NULL AND _passages >= 0 AND _lat IS NOT NULL AND _lon IS NOT NULL
+GROUP BY sensor_id, _ts
+HAVING count(*) > 1
+"""

@@ -227,6 +227,11 @@ def distinct_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.distinct_months(_clean(spark, data_dir))
 
 
+def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(sensor, time) keys read more than once, with copies, count range and source files."""
+    return quality.repeated_readings(tables.count_rows(spark, data_dir))
+
+
 def canonical_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.canonical_coordinates_report(tables.count_rows(spark, data_dir))
 
@@ -318,6 +323,11 @@ def remote_work_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.remote_work_trend(patterns.remote_work_ratio(_clean(spark, data_dir)))
 
 
+def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday by hour traffic per year, on the UTC and the city's local clock."""
+    return patterns.hourly_profile(_clean(spark, data_dir), TIME_ZONE)
+
+
 # ---------------------------------------------------------------- spatial
 
 

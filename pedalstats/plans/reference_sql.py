@@ -48,6 +48,8 @@ REFERENCE_SQL: dict[str, str] = {
     "commute_share_local_clock": patterns.COMMUTE_SHARE_LOCAL_CLOCK_SQL,
     "remote_work_ratio": patterns.REMOTE_WORK_RATIO_SQL,
     "remote_work_trend": patterns.REMOTE_WORK_TREND_SQL,
+    "hourly_profile": patterns.HOURLY_PROFILE_SQL,
+    "repeated_readings": quality.REPEATED_READINGS_SQL,
     "nearest_zone": spatial.NEAREST_ZONE_SQL,
     "sensor_positions": spatial.SENSOR_POSITIONS_SQL,
     "farthest_sensor_per_zone": spatial.FARTHEST_SENSOR_PER_ZONE_SQL,

@@ -146,3 +146,33 @@ def test_store_never_overwrites(spark):
 def test_centroids_are_read_in_zone_order(spark):
     got = centroid_list(tables.zone_centroids(spark, f"{data_root()}/sf0.001"))
     assert [z for z, _, _ in got] == list(range(1, 21))
+
+
+def test_repeated_readings_group_copies_across_files(spark):
+    rows = spark.createDataFrame(
+        [
+            ("1", "A", "12", "2020-05-01T08:00:00+02:00", None, None, "48.85,2.35", None, "2020_counts_000.csv"),
+            # The same hour written in UTC in a later file, with another count.
+            ("1", "A", "15", "2020-05-01T06:00:00Z", None, None, "48.85,2.35", None, "2021_counts_000.csv"),
+            ("1", "A", "12", "2020-05-01T06:00:00", None, None, "48.85,2.35", None, "2020_counts_000.csv"),
+            # Copies that fail a cleaning rule or are over-long do not count.
+            ("1", "A", "-1", "2020-05-01T06:00:00", None, None, "48.85,2.35", None, "2020_counts_000.csv"),
+            ("1", "A", "12", "2020-05-01T06:00:00", None, None, "48.85,2.35", "x;y", "2020_counts_000.csv"),
+            ("1", "A", "7", None, None, None, "48.85,2.35", None, "2020_counts_000.csv"),
+            ("1", "A", "7", None, None, None, "48.85,2.35", None, "2020_counts_000.csv"),
+            ("2", "B", "3", "2020-05-01T06:00:00", None, None, "48.8,2.3", None, "2020_counts_000.csv"),
+            ("2", "B", "3", "2020-05-01T07:00:00", None, None, "48.8,2.3", None, "2020_counts_000.csv"),
+        ],
+        COUNT_SCHEMA,
+    )
+    got = [r.asDict() for r in quality.repeated_readings(rows).collect()]
+    assert got == [
+        {
+            "sensor_id": "1",
+            "ts": dt.datetime(2020, 5, 1, 6, 0),
+            "n_copies": 3,
+            "min_passages": 12.0,
+            "max_passages": 15.0,
+            "source_files": ["2020_counts_000.csv", "2021_counts_000.csv"],
+        }
+    ]

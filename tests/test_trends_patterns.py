@@ -124,3 +124,23 @@ def test_top_zones_share_before_cut(spark):
     more = base.unionByName(base.withColumn("zone", base["zone"] + 1).withColumn("passages", base["passages"] * 3))
     top = trends.top_zones(more, k=1).collect()
     assert [(r["rank"], r["zone"], r["pct"]) for r in top] == [(1, 2, 75.0)]
+
+
+def test_hourly_profile_on_both_clocks(spark):
+    rows = [
+        # New Year's Eve 23:00 UTC is already the next year, a Friday, on the Paris clock.
+        ("1", dt.datetime(2020, 12, 31, 23), 10),
+        ("2", dt.datetime(2020, 12, 31, 23), 20),
+        # After the spring clock change Paris is two hours ahead.
+        ("1", dt.datetime(2021, 3, 28, 1), 5),
+    ]
+    got = {
+        (r["clock"], r["year"], r["weekday"], r["hour"]): (r["n_readings"], r["passages"], r["mean_passages"])
+        for r in patterns.hourly_profile(_clean(spark, rows)).collect()
+    }
+    assert got == {
+        ("utc", 2020, 3, 23): (2, 30.0, 15.0),
+        ("local", 2021, 4, 0): (2, 30.0, 15.0),
+        ("utc", 2021, 6, 1): (1, 5.0, 5.0),
+        ("local", 2021, 6, 3): (1, 5.0, 5.0),
+    }
