@@ -337,6 +337,28 @@ def repeated_readings(count_rows: DataFrame) -> DataFrame:
     return per_key.where(F.col("n_copies") > 1)
 
 
+def sensor_renames(clean: DataFrame) -> DataFrame:
+    """Counters read under more than one site name, one row per counter and name.
+
+    Each name comes with its first and last (UTC) year and its number of
+    readings, and every row with the counter's number of names. Weather and
+    district lists are keyed by site name and year, so a renamed counter
+    reads as two sites there; this report ties the names back together.
+    Readings are reduced per (counter, name) map-side before the shuffle.
+    """
+    per_name = (
+        clean.where(F.col("site").isNotNull())
+        .groupBy("sensor_id", "site")
+        .agg(
+            F.min("year").cast("int").alias("first_year"),
+            F.max("year").cast("int").alias("last_year"),
+            F.count(F.lit(1)).alias("n_rows"),
+        )
+    )
+    n_names = F.count(F.lit(1)).over(Window.partitionBy("sensor_id")).cast("int")
+    return per_name.withColumn("n_names", n_names).where(F.col("n_names") > 1)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of the same results over the input tables.
 
@@ -436,3 +458,14 @@ WHERE extra_fields IS NULL AND _ts IS NOT NULL AND _passages >= 0 AND _lat IS NO
 GROUP BY sensor_id, _ts
 HAVING count(*) > 1
 """
+
+SENSOR_RENAMES_SQL = _CLEAN + """
+, per_name AS (
+  SELECT sensor_id, site, CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year,
+    count(*) AS n_rows
+  FROM clean_counts WHERE site IS NOT NULL GROUP BY sensor_id, site
+)
+SELECT * FROM (
+  SELECT *, CAST(count(*) OVER (PARTITION BY sensor_id) AS INTEGER) AS n_names FROM per_name
+) WHERE n_names > 1
+"""

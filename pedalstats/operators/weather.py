@@ -267,6 +267,54 @@ def counts_with_weather(clean: DataFrame, hourly: DataFrame) -> DataFrame:
     )
 
 
+def weather_request_coverage(
+    site_readings: DataFrame, responses: DataFrame, variables: Sequence[str] = VARIABLES
+) -> DataFrame:
+    """Per local year and measure: sites and readings, and the share a usable stored reply covers.
+
+    Every (local year, site) with timed readings asks one reply per measure;
+    it is covered when a stored reply for that site, year and measure is
+    usable (status 200 with time and value arrays). Sites without a position
+    cannot be asked and count as uncovered. The readings are reduced to one
+    row per (year, site) map-side before any join, so the joins and the final
+    grouping run over sites, not readings.
+    """
+    per_site = (
+        site_readings.where(F.col("ts").isNotNull())
+        .groupBy(F.year("ts").cast("int").alias("year"), "site")
+        .agg(F.count(F.lit(1)).alias("n_readings"))
+    )
+    asked = per_site.select("*", F.explode(F.array(*[F.lit(v) for v in variables])).alias("variable"))
+    usable = (
+        _parsed_replies(responses)
+        .where("usable")
+        .select(F.col("year").cast("int").alias("year"), "site", "variable")
+        .distinct()
+        .withColumn("_covered", F.lit(True))
+    )
+    covered = F.coalesce(F.col("_covered"), F.lit(False))
+    per_measure = (
+        asked.join(usable, ["year", "site", "variable"], "left")
+        .groupBy("year", "variable")
+        .agg(
+            F.count(F.lit(1)).alias("n_sites"),
+            F.count_if(covered).alias("n_sites_covered"),
+            F.sum("n_readings").alias("n_readings"),
+            F.coalesce(F.sum(F.when(covered, F.col("n_readings"))), F.lit(0)).alias("n_readings_covered"),
+        )
+    )
+    return per_measure.select(
+        "year",
+        "variable",
+        "n_sites",
+        "n_sites_covered",
+        (F.lit(100.0) * F.col("n_sites_covered") / F.col("n_sites")).alias("pct_sites_covered"),
+        "n_readings",
+        "n_readings_covered",
+        (F.lit(100.0) * F.col("n_readings_covered") / F.col("n_readings")).alias("pct_readings_covered"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of the same results over the input tables.
 

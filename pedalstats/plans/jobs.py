@@ -232,6 +232,11 @@ def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_readings(tables.count_rows(spark, data_dir))
 
 
+def sensor_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counters read under more than one site name, with each name's years and readings."""
+    return quality.sensor_renames(_clean(spark, data_dir))
+
+
 def canonical_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.canonical_coordinates_report(tables.count_rows(spark, data_dir))
 
@@ -389,6 +394,11 @@ def weather_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_failures(_requests(spark, data_dir), tables.weather_responses(spark, data_dir))
 
 
+def weather_request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per local year and measure, the sites and readings a usable stored weather reply covers."""
+    return weather.weather_request_coverage(_site_readings(spark, data_dir), tables.weather_responses(spark, data_dir))
+
+
 def weather_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened measures written as one ordered, headered CSV output per measure."""
     run = store.new_run_dir(spark, "weather_export")

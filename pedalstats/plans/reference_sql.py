@@ -50,6 +50,7 @@ REFERENCE_SQL: dict[str, str] = {
     "remote_work_trend": patterns.REMOTE_WORK_TREND_SQL,
     "hourly_profile": patterns.HOURLY_PROFILE_SQL,
     "repeated_readings": quality.REPEATED_READINGS_SQL,
+    "sensor_renames": quality.SENSOR_RENAMES_SQL,
     "nearest_zone": spatial.NEAREST_ZONE_SQL,
     "sensor_positions": spatial.SENSOR_POSITIONS_SQL,
     "farthest_sensor_per_zone": spatial.FARTHEST_SENSOR_PER_ZONE_SQL,

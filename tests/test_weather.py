@@ -114,3 +114,39 @@ def test_monthly_means_keep_null_district(spark):
         (r["zone_label"] or "", r["label"], r["mean_value"], r["n_rows"]) for r in weather.monthly_zone_weather(rows).collect()
     )
     assert got == [("", "2021-01", 1.0, 2), ("A", "2021-01", 3.0, 1)]
+
+
+def test_request_coverage_counts_sites_and_readings(spark):
+    readings = spark.createDataFrame(
+        [
+            ("A", dt.datetime(2021, 1, 1, 0), 3.0),
+            ("A", dt.datetime(2021, 1, 1, 1), None),
+            ("A", None, 5.0),
+            ("B", dt.datetime(2021, 5, 1, 0), 1.0),
+            ("A", dt.datetime(2022, 5, 1, 0), 1.0),
+        ],
+        "site string, ts timestamp_ntz, passages double",
+    )
+    t = ["2021-01-01T00:00"]
+    fetched = dt.datetime(2025, 1, 1)
+    responses = _responses(
+        spark,
+        [
+            # A failed try and a later usable one for A in 2021; B only gets an error.
+            (1, "A", 2021, 1.0, 2.0, "precipitation", 500, None, fetched),
+            (2, "A", 2021, 1.0, 2.0, "precipitation", 200, _reply(t, "precipitation", [0.1]), fetched),
+            (3, "B", 2021, 1.0, 2.0, "precipitation", 200, json.dumps({"error": True}), fetched),
+            (4, "A", 2022, 1.0, 2.0, "precipitation", 200, _reply(t, "precipitation", [0.0]), fetched),
+            (5, "C", 2021, 1.0, 2.0, "precipitation", 200, _reply(t, "precipitation", [0.0]), fetched),
+        ],
+    )
+    got = {
+        (r["year"], r["variable"]): (r["n_sites"], r["n_sites_covered"], r["n_readings"], r["n_readings_covered"])
+        for r in weather.weather_request_coverage(readings, responses, ["precipitation", "cloudcover"]).collect()
+    }
+    assert got == {
+        (2021, "precipitation"): (2, 1, 3, 2),
+        (2021, "cloudcover"): (2, 0, 3, 0),
+        (2022, "precipitation"): (1, 1, 1, 1),
+        (2022, "cloudcover"): (1, 0, 1, 0),
+    }
