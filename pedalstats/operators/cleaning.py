@@ -70,12 +70,15 @@ def typed_fields(raw: DataFrame) -> DataFrame:
 def parse_and_keep(raw: DataFrame, keep) -> DataFrame:
     """Raw columns plus the parsed fields, for the lines where ``keep(parsed)`` holds.
 
-    Parsing and filtering happen in one generator step: the parsed struct is
-    kept or dropped as a whole. A plain filter on parsed columns would be
-    pushed below the parsing projection and evaluate every regex twice.
+    Parsing is a generator step (one parsed row per line) and the filter on
+    its output stays above it, so every regex runs once per line inside
+    generated code. A plain filter on a parsing projection would be pushed
+    below it and evaluate every regex twice; a filter inside a lambda over
+    the parsed struct would leave code generation.
     """
-    kept = F.filter(F.array(_typed_struct()), keep)
-    return raw.select(*raw.columns, F.inline(kept))
+    parsed = raw.select(*raw.columns, F.inline(F.array(_typed_struct())))
+    fields = F.struct(*[F.col(c) for c in ("_ts", "_passages", "_lat", "_lon")])
+    return parsed.where(keep(fields))
 
 
 def rule_flags() -> dict[str, F.Column]:
@@ -155,9 +158,10 @@ def bad_reading_quarantine(count_rows: DataFrame) -> DataFrame:
         .when(passages < 0, F.lit("negative_count"))
         .when(lat.isNull() | lon.isNull(), F.lit("bad_coordinates"))
     )
-    # Reason and filter in one generator step, so the parsing runs once per line.
-    flagged = F.filter(F.array(reason), lambda r: r.isNotNull())
-    return count_rows.select(*QUARANTINE_COLUMNS, F.explode(flagged).alias("reason"))
+    # The reason is a generator output, so the filter on it stays above the
+    # parsing and each line is parsed once, inside generated code.
+    flagged = count_rows.select(*QUARANTINE_COLUMNS, F.explode(F.array(reason)).alias("reason"))
+    return flagged.where(F.col("reason").isNotNull())
 
 
 def clean_site_readings(raw: DataFrame, time_zone: str = "Europe/Paris") -> DataFrame:
