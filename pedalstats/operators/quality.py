@@ -171,22 +171,24 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def top_sites(history: DataFrame, k: int = 10) -> DataFrame:
-    """The k site names with the most rows, ranked, with their share of all rows."""
-    all_rows = history.agg(F.count(F.lit(1))).scalar()
-    per_site = (
-        history.where(F.col("site_name").isNotNull())
-        .groupBy("site_name")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
+    """The k site names with the most rows, ranked, with their share of all rows.
+
+    One pass: rows are counted per site name (the NULL name included, so the
+    grand total comes from the same grouping) and combined map-side.
+    """
+    per_site = history.groupBy("site_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    shares = per_site.withColumn(
+        "pct", F.lit(100.0) * F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy())
+    ).where(F.col("site_name").isNotNull())
     order = Window.orderBy(F.desc("n_rows"), F.asc("site_name"))
     return (
-        per_site.orderBy(F.desc("n_rows"), F.asc("site_name"))
+        shares.orderBy(F.desc("n_rows"), F.asc("site_name"))
         .limit(k)
         .select(
             F.row_number().over(order).cast("int").alias("rank"),
             "site_name",
             F.col("n_rows").cast("bigint"),
-            (F.lit(100.0) * F.col("n_rows") / all_rows).alias("pct"),
+            "pct",
         )
     )
 

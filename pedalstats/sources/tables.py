@@ -34,12 +34,13 @@ def spread_scan(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of ``data_dir``."""
-    return spread_scan(spark.read.parquet(table_path(data_dir, name)))
+    """One input table of ``data_dir``, as the files split it."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, COUNT_ROWS)
+    """The raw count lines, spread over the cores: every line is parsed by regexes."""
+    return spread_scan(read_table(spark, data_dir, COUNT_ROWS))
 
 
 def source_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, WEATHER_RESPONSES)
+    """Stored weather replies, spread over the cores: every JSON body is parsed."""
+    return spread_scan(read_table(spark, data_dir, WEATHER_RESPONSES))
 
 
 def zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
