@@ -53,8 +53,14 @@ def top_zones(clean: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_zone_series(monthly_zones: DataFrame, top: DataFrame) -> DataFrame:
-    """Monthly passages of the top zones, keyed by month, with each zone's rank."""
-    return monthly_zones.join(F.broadcast(top.select("zone", "rank")), "zone").select(
+    """Monthly passages of the top zones, keyed by month, with each zone's rank.
+
+    The key is matched null-safely: a plain equality would add a not-NULL
+    filter under the monthly aggregation on one side only, and the two sides
+    could then no longer share one aggregation of the readings.
+    """
+    ranks = F.broadcast(top.select(F.col("zone").alias("_top_zone"), "rank"))
+    return monthly_zones.join(ranks, monthly_zones["zone"].eqNullSafe(ranks["_top_zone"])).select(
         "month", "zone", "rank", "passages"
     )
 

@@ -261,8 +261,10 @@ def top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_zone_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
-    return trends.top_zone_series(trends.monthly_zone_totals(clean), trends.top_zones(clean, k=10))
+    # Zone totals are sums of the monthly zone totals, so both come from one
+    # aggregation of the readings (its shuffle output is reused).
+    monthly = trends.monthly_zone_totals(_clean(spark, data_dir))
+    return trends.top_zone_series(monthly, trends.top_zones(monthly, k=10))
 
 
 def constant_panel(spark: SparkSession, data_dir: str) -> DataFrame:
