@@ -169,6 +169,17 @@ def panel_vs_all_monthly(clean: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
+def sensor_month_totals(clean: DataFrame) -> DataFrame:
+    """Readings and passages per counter, year and month (combined map-side).
+
+    The panel and the sums over its readings only need these columns, and
+    the table grows with counters times months, not with readings.
+    """
+    return clean.groupBy("sensor_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("passages").alias("passages")
+    )
+
+
 def annual_totals(readings: DataFrame) -> DataFrame:
     """Passages per year."""
     return readings.groupBy("year").agg(F.sum("passages").alias("passages")).select(

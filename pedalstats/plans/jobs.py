@@ -285,14 +285,25 @@ def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.panel_coverage(clean, _panel(spark, data_dir, clean))
 
 
+def _sensor_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per counter, year and month totals, stored once.
+
+    The panel is an aggregate of the readings and the totals are sums over
+    the same readings; reading the small stored table twice replaces a second
+    parse of every line.
+    """
+    run = store.new_run_dir(spark, "sensor_month_totals")
+    return store.store(trends.sensor_month_totals(_clean(spark, data_dir)), run, "sensor_month_totals")
+
+
 def panel_vs_all_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
-    return trends.panel_vs_all_monthly(clean, _panel(spark, data_dir, clean))
+    totals = _sensor_month_totals(spark, data_dir)
+    return trends.panel_vs_all_monthly(totals, _panel(spark, data_dir, totals))
 
 
 def panel_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
-    return trends.annual_totals(trends.panel_readings(clean, _panel(spark, data_dir, clean)))
+    totals = _sensor_month_totals(spark, data_dir)
+    return trends.annual_totals(trends.panel_readings(totals, _panel(spark, data_dir, totals)))
 
 
 def base100_index(spark: SparkSession, data_dir: str) -> DataFrame:
