@@ -80,10 +80,30 @@ def _distinct_points(df: DataFrame) -> DataFrame:
 def zone_within(site_readings: DataFrame, zones: DataFrame, cell: float | None = None) -> DataFrame:
     """Each distinct position with the shape strictly containing it (NULL if none).
 
-    A position inside two overlapping shapes gives two rows.
+    A position inside two overlapping shapes gives two rows. One pass over
+    the readings: the distinct positions meet their grid cell's shapes by a
+    left join, and the containing labels are gathered per position (the
+    grouping reuses the partitioning of the distinct step) and spread back
+    out, one NULL row for a position in no shape.
     """
-    points = _distinct_points(site_readings)
-    return points.join(containing_shapes(points, zones, cell), ["lat", "lon"], "left")
+    cell = cell if cell is not None else grid_cell_size(zones)
+    cells = broadcast_if_small(_zone_cells(zones, cell))
+    keyed = _distinct_points(site_readings).select(
+        "lat", "lon", F.floor(F.col("lon") / cell).alias("_cx"), F.floor(F.col("lat") / cell).alias("_cy")
+    )
+    in_box = (
+        (F.col("lon") >= F.col("min_lon"))
+        & (F.col("lon") <= F.col("max_lon"))
+        & (F.col("lat") >= F.col("min_lat"))
+        & (F.col("lat") <= F.col("max_lat"))
+    )
+    inside = F.when(in_box, point_strictly_in_shape("rings", "lon", "lat"))
+    labels = (
+        keyed.join(cells, ["_cx", "_cy"], "left")
+        .groupBy("lat", "lon")
+        .agg(F.collect_list(F.when(F.coalesce(inside, F.lit(False)), F.col("zone_label"))).alias("_labels"))
+    )
+    return labels.select("lat", "lon", F.explode_outer("_labels").alias("zone_label"))
 
 
 def sites_per_year(site_readings: DataFrame, zones: DataFrame | None = None, cell: float | None = None) -> DataFrame:
