@@ -77,19 +77,21 @@ def _distinct_points(df: DataFrame) -> DataFrame:
     return df.select("lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
 
 
-def zone_within(site_readings: DataFrame, zones: DataFrame, cell: float | None = None) -> DataFrame:
-    """Each distinct position with the shape strictly containing it (NULL if none).
-
-    A position inside two overlapping shapes gives two rows. One pass over
-    the readings: the distinct positions meet their grid cell's shapes by a
-    left join, and the containing labels are gathered per position (the
-    grouping reuses the partitioning of the distinct step) and spread back
-    out, one NULL row for a position in no shape.
+def label_by_shapes(df: DataFrame, zones: DataFrame, cell: float | None = None) -> DataFrame:
+    """``df`` with ``zone_label``: one row per shape strictly containing its (lat, lon).
+
+    A row in no shape (or with a NULL coordinate) keeps one row with a NULL
+    label; a row inside two overlapping shapes gives two rows. The rows meet
+    the shapes of their grid cell by a broadcast left join, and the labels
+    are gathered per input row and spread back out. ``df`` must hold no
+    repeated rows; when it comes out of a grouping, the gathering reuses that
+    grouping's partitioning, so the input is computed and shuffled once.
     """
     cell = cell if cell is not None else grid_cell_size(zones)
     cells = broadcast_if_small(_zone_cells(zones, cell))
-    keyed = _distinct_points(site_readings).select(
-        "lat", "lon", F.floor(F.col("lon") / cell).alias("_cx"), F.floor(F.col("lat") / cell).alias("_cy")
+    columns = df.columns
+    keyed = df.select(
+        "*", F.floor(F.col("lon") / cell).alias("_cx"), F.floor(F.col("lat") / cell).alias("_cy")
     )
     in_box = (
         (F.col("lon") >= F.col("min_lon"))
@@ -97,13 +99,22 @@ def zone_within(site_readings: DataFrame, zones: DataFrame, cell: float | None =
         & (F.col("lat") >= F.col("min_lat"))
         & (F.col("lat") <= F.col("max_lat"))
     )
-    inside = F.when(in_box, point_strictly_in_shape("rings", "lon", "lat"))
+    inside = F.coalesce(F.when(in_box, point_strictly_in_shape("rings", "lon", "lat")), F.lit(False))
     labels = (
         keyed.join(cells, ["_cx", "_cy"], "left")
-        .groupBy("lat", "lon")
-        .agg(F.collect_list(F.when(F.coalesce(inside, F.lit(False)), F.col("zone_label"))).alias("_labels"))
+        .groupBy(*columns)
+        .agg(F.collect_list(F.when(inside, F.col("zone_label"))).alias("_labels"))
     )
-    return labels.select("lat", "lon", F.explode_outer("_labels").alias("zone_label"))
+    return labels.select(*columns, F.explode_outer("_labels").alias("zone_label"))
+
+
+def zone_within(site_readings: DataFrame, zones: DataFrame, cell: float | None = None) -> DataFrame:
+    """Each distinct position with the shape strictly containing it (NULL if none).
+
+    A position inside two overlapping shapes gives two rows. One pass over
+    the readings: the distinct positions are labelled in place.
+    """
+    return label_by_shapes(_distinct_points(site_readings), zones, cell)
 
 
 def sites_per_year(site_readings: DataFrame, zones: DataFrame | None = None, cell: float | None = None) -> DataFrame:
@@ -111,7 +122,8 @@ def sites_per_year(site_readings: DataFrame, zones: DataFrame | None = None, cel
 
     The first row is the smallest (ts, lat, lon) with NULLs last, found by a
     min-of-struct aggregation that combines map-side, so a site holding a
-    large share of all rows never lands whole in one task.
+    large share of all rows never lands whole in one task. District labels
+    are added to that one-row-per-site table in place (``label_by_shapes``).
     """
     first = (
         site_readings.where(F.col("ts").isNotNull())
@@ -133,10 +145,7 @@ def sites_per_year(site_readings: DataFrame, zones: DataFrame | None = None, cel
     )
     if zones is None:
         return first
-    labels = containing_shapes(_distinct_points(first), zones, cell)
-    return first.join(labels, ["lat", "lon"], "left").select(
-        "year", "site", "coordinates", "lat", "lon", "zone_label"
-    )
+    return label_by_shapes(first, zones, cell).select("year", "site", "coordinates", "lat", "lon", "zone_label")
 
 
 def _joined_list(value: F.Column) -> F.Column:
