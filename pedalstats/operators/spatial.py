@@ -177,13 +177,19 @@ def zone_roster(sites: DataFrame) -> DataFrame:
     )
 
 
-def fill_missing_zone(rows: DataFrame, zones: DataFrame, cell: float | None = None) -> DataFrame:
+def fill_missing_zone(
+    rows: DataFrame, zones: DataFrame, cell: float | None = None, positions: DataFrame | None = None
+) -> DataFrame:
     """Rows without a district label get the smallest label of a shape containing them.
 
     Only the distinct positions of unlabelled rows are tested; the small
     position-to-label table is then joined back. Row count is kept.
+    ``positions`` may name a small table holding every position of the
+    unlabelled rows (such as the replies hourly rows were flattened from);
+    the shape tests then run on it instead of on a second pass over ``rows``.
     """
-    points = _distinct_points(rows.where(F.col("zone_label").isNull()))
+    source = positions if positions is not None else rows.where(F.col("zone_label").isNull())
+    points = _distinct_points(source)
     fills = (
         containing_shapes(points, zones, cell)
         .groupBy("lat", "lon")

@@ -427,7 +427,9 @@ def hourly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = weather.weather_export_rows(_hourly(spark, data_dir)).select(*weather.EXPORT_COLUMNS)
-    return spatial.fill_missing_zone(rows, _zones(spark, data_dir))
+    # Every hourly row carries the position of the reply it comes from.
+    replies = tables.weather_responses(spark, data_dir).select("lat", "lon")
+    return spatial.fill_missing_zone(rows, _zones(spark, data_dir), positions=replies)
 
 
 def monthly_zone_weather(spark: SparkSession, data_dir: str) -> DataFrame:

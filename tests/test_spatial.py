@@ -84,6 +84,12 @@ def test_fill_keeps_labels_and_takes_smallest(spark):
     )
     got = sorted((r["site"], r["zone_label"], r["value"]) for r in spatial.fill_missing_zone(rows, zones).collect())
     assert got == [("s1", "B", 1.0), ("s2", "A", 2.0), ("s2", "A", 4.0), ("s3", None, 3.0)]
+    # A separate position table (with extra and repeated positions) gives the same fill.
+    positions = spark.createDataFrame(
+        [(2.0, 2.0), (9.0, 9.0), (2.0, 2.0), (0.5, 0.5), (3.5, 3.5), (None, 1.0)], "lat double, lon double"
+    )
+    filled = spatial.fill_missing_zone(rows, zones, positions=positions).collect()
+    assert sorted((r["site"], r["zone_label"], r["value"]) for r in filled) == got
 
 
 def test_sites_per_year_first_row_nulls_last(spark):
