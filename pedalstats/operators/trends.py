@@ -121,18 +121,21 @@ def _flag_panel(clean: DataFrame, panel: DataFrame) -> DataFrame:
     return clean.join(marks, "sensor_id", "left")
 
 
-def panel_coverage(clean: DataFrame, panel: DataFrame) -> DataFrame:
+def panel_coverage(clean: DataFrame, panel: DataFrame, rows: str | None = None) -> DataFrame:
     """Counters and readings overall and in the panel, as one row.
 
     The readings are aggregated once; the panel size and label come from the
-    panel table; the two one-row aggregates are combined by a union.
+    panel table; the two one-row aggregates are combined by a union. With
+    ``rows``, each input row stands for that many readings (a table of
+    per-counter totals such as ``sensor_month_totals``).
     """
     flagged = _flag_panel(clean, panel)
     in_panel = F.coalesce(F.col("_in_panel"), F.lit(False))
+    weight = F.lit(1) if rows is None else F.col(rows)
     totals = flagged.agg(
         F.count_distinct("sensor_id").alias("all_sensors"),
-        F.count(F.lit(1)).alias("all_rows"),
-        F.count_if(in_panel).alias("panel_rows"),
+        F.coalesce(F.sum(weight), F.lit(0)).alias("all_rows"),
+        F.coalesce(F.sum(F.when(in_panel, weight)), F.lit(0)).alias("panel_rows"),
         F.lit(None).cast("bigint").alias("panel_sensors"),
         F.lit(None).cast("string").alias("period"),
     )

@@ -281,8 +281,8 @@ def panel_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
-    return trends.panel_coverage(clean, _panel(spark, data_dir, clean))
+    totals = _sensor_month_totals(spark, data_dir)
+    return trends.panel_coverage(totals, _panel(spark, data_dir, totals), rows="n_rows")
 
 
 def _sensor_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
