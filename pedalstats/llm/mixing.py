@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pedalstats.llm.offsets import with_offsets
 from pedalstats.llm.permutation import permute
 from pedalstats.llm.words import WORD, word_count
+from pedalstats.sources.store import new_run_dir, store
 from pedalstats.sources.tables import read_table
 
 BLOCK_WORDS = 64
@@ -85,13 +86,20 @@ def _taken_blocks(placed: DataFrame, slots: DataFrame, block_words: int) -> Data
     spans = placed.where("size > 0").select(*ROW, "offset", "size", F.explode(F.sequence(first, last)).alias("block"))
     low = F.greatest(F.col("block") * block_words - F.col("offset"), F.lit(0))
     high = F.least((F.col("block") + 1) * block_words - F.col("offset"), F.col("size"))
-    return spans.join(slots, ["source_no", "block"]).select(*ROW, "pass", low.alias("low"), high.alias("high"))
+    # Slots are as many as blocks, though Spark expects as few as sources: never broadcast them.
+    return spans.join(slots.hint("merge"), ["source_no", "block"]).select(*ROW, "pass", low.alias("low"), high.alias("high"))
 
 
 def _sized(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"size": word_count(F.col("text")), "text_crc32": F.crc32(F.coalesce("text", F.lit("")))})
 
 
+def _stored_sizes(docs: DataFrame) -> DataFrame:
+    """Sizes are read several times, so texts are counted once and the narrow table is stored."""
+    sized = _sized(docs.select("doc_id", "source", "text")).drop("text")
+    return store(sized, new_run_dir(docs.sparkSession, "mix"), "sizes")
+
+
 def mix_counts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Per document, the words that the mix takes of it (``taken``), repeats counted.
 
@@ -99,7 +107,7 @@ def mix_counts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     no words and a null source is a source of its own. Repeated rows are mixed as documents of
     their own. An empty table gives no rows.
     """
-    narrow = _sized(docs.select("doc_id", "source", "text")).drop("text")
+    narrow = _stored_sizes(docs)
     targets = source_targets(narrow)
     placed = _placed(narrow, targets)
     taken = _taken_blocks(placed, draw_blocks(targets, block_words), block_words)
@@ -117,7 +125,7 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """
     names = docs.columns
     whole = _sized(docs.select("doc_id", "source", "text", F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"))).drop("text")
-    narrow = _sized(docs.select("doc_id", "source", "text")).drop("text")
+    narrow = _stored_sizes(docs)
     targets = source_targets(narrow)
     taken = _taken_blocks(_placed(narrow, targets), draw_blocks(targets, block_words), block_words)
     passes = taken.groupBy(*ROW, "pass").agg(
