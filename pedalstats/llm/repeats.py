@@ -28,7 +28,7 @@ from pedalstats.sources.store import new_run_dir, write_parquet
 from pedalstats.sources.tables import read_table
 
 LENGTH = 400
-GRAM = 64  # a power of two
+GRAM = 256  # a power of two
 LEAD = 4
 #: Suffixes that one task sorts.
 BUCKET = 1_500_000
@@ -175,9 +175,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from found.combine_chunks().to_batches()
 
 
-def find_repeats(suffixes: DataFrame) -> DataFrame:
-    """``key`` and ``at`` of the asking suffixes that equal another one."""
-    buckets = max(1, -(-suffixes.count() // BUCKET), suffixes.sparkSession.sparkContext.defaultParallelism)
+def find_repeats(suffixes: DataFrame, count: int) -> DataFrame:
+    """``key`` and ``at`` of the asking suffixes, of ``count`` in all, that equal another one."""
+    buckets = max(1, -(-count // BUCKET), suffixes.sparkSession.sparkContext.defaultParallelism)
     dealt = suffixes.repartitionByRange(buckets, "lead", "rest", "key", "at")
     schema = "lead int, rest long, key long, at int, asks boolean, again boolean, edge boolean"
     found = dealt.mapInArrow(_neighbours, schema)
@@ -203,9 +203,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(write_parquet(df, f"{folder}/{name}", compression="zstd"))
 
     keyed = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("key"))
-    found = stored(find_runs(keyed), "runs")
+    # Most anchors occur once; their runs go first. Finding runs twice is cheaper than storing them all.
+    often = find_runs(keyed).select("anchor").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    found = stored(find_runs(keyed).join(often.hint("merge"), "anchor"), "runs")
     bodies = found.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min(F.struct("key", "low")).alias("example"))
-    anchors = found.groupBy("anchor").agg((F.min("body") != F.max("body")).alias("open"), F.count("*").alias("n")).where("n > 1").select("anchor", "open")
+    anchors = found.groupBy("anchor").agg((F.min("body") != F.max("body")).alias("open"))
     known = bodies.join(anchors, "anchor").where("n > 1 or open")
     marked = found.join(known, ["anchor", "body"]).select(
         "key", F.struct("low", "high").alias("span"), (F.col("n") > 1).alias("full"),
@@ -228,8 +230,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     names = [*(x.split()[0] for x in RESULT.split(", ")), "key", "full", "seek", "show", "text"]
     joined = keyed.join(lists.hint("merge"), "key", "left")
     looked = stored(joined.mapInArrow(first, f"{RESULT}, key long, full {SPANS}, seek {SPANS}, show {SPANS}, text string"), "looked")
-    suffixes = stored(looked.where("text is not null").select("key", "text", "seek", "show").mapInArrow(_suffixes, "lead int, rest long, key long, at int, asks boolean"), "suffixes")
-    late = find_repeats(suffixes).groupBy("key").agg(F.collect_set("at").alias("at"))
+    suffixes = looked.where("text is not null").select("key", "text", "seek", "show").mapInArrow(_suffixes, "lead int, rest long, key long, at int, asks boolean")
+    size = F.aggregate(F.concat("seek", "show"), F.lit(0).cast("long"), lambda n, x: n + x["high"] - x["low"] + 1)
+    late = find_repeats(suffixes, looked.where("text is not null").agg(F.sum(size)).first()[0] or 0).groupBy("key").agg(F.collect_set("at").alias("at"))
 
     def second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
