@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 # A full ISO 8601 date-time: date, 'T' or space, hours and minutes, optional
 # seconds and fraction, then an optional 'Z' or +hh:mm / -hh:mm offset.
 ISO_DATETIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
 # Offset suffix right after the time part.
-UTC_OFFSET_PATTERN = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})$"
+UTC_OFFSET_PATTERN = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
 # A decimal number, optionally in scientific notation ('4.885e+01').
-NUMBER_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 # A plain decimal number without exponent ('12', '12.0', '-3').
-PLAIN_DECIMAL_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)\z"
 # 'lat,lon' split at the first comma.
 COORDINATE_PAIR_PATTERN = r"^([^,]*),(.*)$"
 
@@ -107,9 +107,10 @@ def local_wall_time_rules(naive: Column, time_zone: str = "Europe/Paris") -> Col
     as_utc = F.convert_timezone(tz, utc, naive)
     back = F.convert_timezone(utc, tz, as_utc)
     hour_later = F.convert_timezone(utc, tz, as_utc + F.make_dt_interval(F.lit(0), F.lit(1)))
+    past_the_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(back), F.extract(F.lit("SECOND"), back))
     return (
         F.when(hour_later == naive, F.lit(None).cast("timestamp_ntz"))
-        .when(back != naive, F.date_trunc("HOUR", back).cast("timestamp_ntz"))
+        .when(back != naive, back - past_the_hour)
         .otherwise(naive)
     )
 

@@ -98,15 +98,15 @@ def year_coverage(history: DataFrame) -> DataFrame:
 
 
 def _uniform_key(df: DataFrame, seed: int) -> F.Column:
-    """A repeatable number in [0, 1) from the row's content and the seed."""
-    mantissa = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]).bitwiseAND(F.lit((1 << 53) - 1))
+    """A number in [0, 1) from the row's place in the table, its content and the seed; copies differ."""
+    mantissa = F.xxhash64(F.lit(seed), F.monotonically_increasing_id(), *[F.col(c) for c in df.columns]).bitwiseAND(F.lit((1 << 53) - 1))
     return mantissa.cast("double") / F.lit(float(1 << 53))
 
 
 def sample_rows(df: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows drawn without replacement, repeatable for a seed.
 
-    Every row gets a uniform key from its content and the seed. A Bernoulli
+    Every row gets a uniform key of its own, so copies of a line are drawn one by one. A Bernoulli
     cut just above n / rows keeps a little more than n candidates in a
     distributed pass; only those candidates are ordered to take exactly n.
     """
@@ -173,13 +173,11 @@ def null_profile(df: DataFrame) -> DataFrame:
 def top_sites(history: DataFrame, k: int = 10) -> DataFrame:
     """The k site names with the most rows, ranked, with their share of all rows.
 
-    One pass: rows are counted per site name (the NULL name included, so the
-    grand total comes from the same grouping) and combined map-side.
+    Rows without a name count in the total only.
     """
-    per_site = history.groupBy("site_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    shares = per_site.withColumn(
-        "pct", F.lit(100.0) * F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy())
-    ).where(F.col("site_name").isNotNull())
+    total = history.count()
+    per_site = history.where(F.col("site_name").isNotNull()).groupBy("site_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    shares = per_site.withColumn("pct", F.lit(100.0) * F.col("n_rows") / F.lit(total))
     order = Window.orderBy(F.desc("n_rows"), F.asc("site_name"))
     return (
         shares.orderBy(F.desc("n_rows"), F.asc("site_name"))
@@ -294,7 +292,7 @@ def distinct_months(clean: DataFrame) -> DataFrame:
     """Months holding readings, with label and number of readings."""
     return clean.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows")).select(
         "month", month_label("month").alias("label"), "n_rows"
-    )
+    ).orderBy("month")
 
 
 def canonical_coordinates_report(count_rows: DataFrame) -> DataFrame:

@@ -81,8 +81,8 @@ def panel_with_fallback(clean: DataFrame, candidates=PANEL_CANDIDATES) -> DataFr
     """The constant panel of the first candidate period that has counters, with its label.
 
     One partial aggregation gives each counter's set of years (at most one
-    row per counter); a window over that per-counter table tells which
-    candidate is the first non-empty one. No rows if all are empty.
+    row per counter) and so the periods it fits; the first period that any
+    counter fits is a single row, joined back. No rows if all are empty.
     """
     all_years = sorted({y for years, _ in candidates for y in years})
     per_sensor = (
@@ -90,24 +90,19 @@ def panel_with_fallback(clean: DataFrame, candidates=PANEL_CANDIDATES) -> DataFr
         .groupBy("sensor_id")
         .agg(F.collect_set("year").alias("_years"))
     )
-    labels = [label for _, label in candidates]
-    flags = [
-        F.size(F.array_except(F.array(*[F.lit(y) for y in years]), F.col("_years"))) == 0
-        for years, _ in candidates
-    ]
-    flagged = per_sensor.select("sensor_id", *[flag.alias(f"_in_{i}") for i, flag in enumerate(flags)])
-    everyone = Window.partitionBy()
-    chosen = None
-    for i in reversed(range(len(labels))):
-        non_empty = F.coalesce(F.max(f"_in_{i}").over(everyone), F.lit(False))
-        pick = F.when(non_empty, F.struct(F.lit(i).alias("i"), F.lit(labels[i]).alias("period")))
-        chosen = pick if chosen is None else F.coalesce(pick, chosen)
-    picked = flagged.withColumn("_pick", chosen)
-    member = F.lit(False)
-    for i in range(len(labels)):
-        member = member | ((F.col("_pick.i") == i) & F.col(f"_in_{i}"))
-    return picked.where(F.coalesce(member, F.lit(False))).select(
-        "sensor_id", F.col("_pick.period").alias("period")
+    fits = F.array_compact(
+        F.array(
+            *(
+                F.when(F.size(F.array_except(F.array(*map(F.lit, years)), F.col("_years"))) == 0, F.lit(i))
+                for i, (years, _) in enumerate(candidates)
+            )
+        )
+    )
+    members = per_sensor.select("sensor_id", F.explode(fits).alias("_candidate"))
+    first = members.agg(F.min("_candidate").alias("_candidate"))
+    labels = F.array(*(F.lit(label) for _, label in candidates))
+    return members.join(F.broadcast(first), "_candidate").select(
+        "sensor_id", F.element_at(labels, F.col("_candidate") + 1).alias("period")
     )
 
 

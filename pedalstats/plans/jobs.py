@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pedalstats.operators import cleaning, patterns, quality, regression, spatial, trends, weather
 from pedalstats.sources import history as hist
 from pedalstats.sources import store, tables
-from pedalstats.sources.sizing import collect_bounded
 from pedalstats.sources import zones as districts
 
 log = logging.getLogger(__name__)
@@ -560,11 +559,9 @@ def weather_zone_study(spark: SparkSession, data_dir: str) -> DataFrame:
     store.store(weather.hourly_completeness(hourly), run, "hourly_completeness")
     filled = spatial.fill_missing_zone(export.select(*weather.EXPORT_COLUMNS), zones)
     monthly = store.store(weather.monthly_zone_weather(filled), run, "monthly_zone_weather")
-    labels = collect_bounded(monthly.select("zone_label").distinct(), 10_000, "district labels")
-    matrix = (
-        monthly.groupBy("measure_name", "month", "label")
-        .pivot("zone_label", sorted(r[0] for r in labels if r[0] is not None))
-        .agg(F.first("mean_value"))
+    # One row per measure and month; sites outside all districts are the entry without a label.
+    matrix = monthly.groupBy("measure_name", "month", "label").agg(
+        F.sort_array(F.collect_list(F.struct("zone_label", "mean_value"))).alias("districts")
     )
     store.store(matrix, run, "month_zone_matrix")
     return monthly

@@ -120,12 +120,12 @@ def history_report(history: DataFrame) -> DataFrame:
 
 
 def history_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Identity of a batch of yearly files: their folder and their names and write times."""
-    manifest = sorted(
-        (r["file_name"], str(r["modified_at"]))
-        for r in tables.source_files(spark, data_dir).select("file_name", "modified_at").collect()
-    )
-    return store.fingerprint(data_dir.rstrip("/"), manifest)
+    """Identity of a batch of yearly files: their folder, names and write times, and the files of their lines."""
+    names = tables.source_files(spark, data_dir).select(F.xxhash64("file_name", "modified_at").alias("h"))
+    lines = spark.read.format("binaryFile").load(tables.table_path(data_dir, tables.COUNT_ROWS))
+    files = lines.select(F.xxhash64("path", "modificationTime", "length").alias("h"))
+    state = [df.agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first() for df in (names, files)]
+    return store.fingerprint(data_dir.rstrip("/"), [tuple(map(str, row)) for row in state])
 
 
 def load_or_build_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.format("binaryFile").load(path).limit(1).collect()
+        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
         return True
     except AnalysisException:
         return False
@@ -78,14 +78,15 @@ def load_or_build(
 ) -> DataFrame:
     """Read the complete table at ``path``, or build, write and read it.
 
-    A folder left by an interrupted write is kept as it is; the new build goes
-    to a fresh sibling folder so nothing is deleted.
+    A folder left by an interrupted write is kept as it is. The next build goes to
+    the next numbered folder beside it, where later runs look for it too.
     """
-    if is_complete(spark, path):
-        return spark.read.parquet(path)
-    target = path
-    if _exists(spark, path):
-        target = f"{path.rstrip('/')}-{uuid.uuid4().hex[:8]}"
+    target, attempt = path, 1
+    while not is_complete(spark, target) and _exists(spark, target):
+        attempt += 1
+        target = f"{path.rstrip('/')}-{attempt}"
+    if is_complete(spark, target):
+        return spark.read.parquet(target)
     write_parquet(build(), target, partition_by, compression)
     return spark.read.parquet(target)
 

@@ -21,15 +21,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a scan that is a single partition over the cores.
 
-    A file written as one row group is read by one task, which would leave
-    row-local parsing (regexes, JSON) single-threaded. Large inputs already
-    split into many scan partitions and pass through unchanged.
+    Row-local parsing (regexes, JSON) of one small file would run in one task.
+    At most one scan partition's bytes move; any larger input passes unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

@@ -176,3 +176,27 @@ def test_repeated_readings_group_copies_across_files(spark):
             "source_files": ["2020_counts_000.csv", "2021_counts_000.csv"],
         }
     ]
+
+
+def test_interrupted_write_is_rebuilt_once_then_reused(spark, tmp_path):
+    from pedalstats.sources.store import load_or_build
+
+    path, builds = str(tmp_path / "table"), []
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table" / "part-0.parquet").write_bytes(b"half")  # made up: what a stopped write leaves
+
+    def build():
+        builds.append(1)
+        return spark.range(3)
+
+    assert [load_or_build(spark, path, build).count() for _ in range(3)] == [3, 3, 3]
+    assert len(builds) == 1
+
+
+def test_sample_draws_copies_one_by_one(spark):
+    from pedalstats.operators.quality import sample_rows
+
+    rows = spark.range(12_000).selectExpr("if(id % 2 = 0, 'copy', cast(id as string)) as line")
+    drawn = sample_rows(rows, 1_000).groupBy((F.col("line") == "copy").alias("copy")).count().collect()
+    counts = {r["copy"]: r["count"] for r in drawn}
+    assert sum(counts.values()) == 1_000 and 400 < counts[True] < 600

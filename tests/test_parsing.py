@@ -104,3 +104,25 @@ def test_plain_decimal_text_has_no_exponent(spark):
 def test_first_number_of_a_label(spark):
     got = _one_column(spark, ["3rd district", "Zone 10", "no number", None], parsing.extract_number)
     assert got == [3, 10, None, None]
+
+
+def test_malformed_offsets_and_line_breaks_are_invalid(spark):
+    from pedalstats.functions.parsing import parse_number, parse_ts_utc
+
+    texts = ["2021-05-01T08:00:00+99:99", "2021-05-01T08:00:00+02:00\n", "2021-05-01T08:00:00+02:00"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in rows.orderBy("i").select(parse_ts_utc("t").cast("string")).collect()]
+    assert got == [None, None, "2021-05-01 06:00:00"]
+    assert spark.createDataFrame([("12\n",)], "t string").select(parse_number("t")).first()[0] is None
+
+
+def test_skipped_hour_does_not_depend_on_the_session_zone(spark):
+    from pedalstats.functions.parsing import parse_ts_local
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Athens")
+        rows = spark.createDataFrame([("2021-03-28T02:15:30",)], "t string")
+        assert rows.select(parse_ts_local("t").cast("string")).first()[0] == "2021-03-28 03:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
