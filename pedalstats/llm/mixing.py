@@ -9,7 +9,7 @@ second time before all have come once. Blocks and slots are joined by block numb
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalstats.llm.offsets import with_offsets
@@ -24,6 +24,8 @@ MAX_REPEATS = 3
 SHARDS = 64
 SEED = 20_240_502
 ROW = ["source_no", "bucket", "place"]
+#: Names one text of one document and source.
+TEXT = ["key", "text_crc32"]
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MAX_REPEATS) -> DataFrame:
@@ -90,13 +92,13 @@ def _taken_blocks(placed: DataFrame, slots: DataFrame, block_words: int) -> Data
     return spans.join(slots.hint("merge"), ["source_no", "block"]).select(*ROW, "pass", low.alias("low"), high.alias("high"))
 
 
-def _sized(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({"size": word_count(F.col("text")), "text_crc32": F.crc32(F.coalesce("text", F.lit("")))})
+def _text_key() -> list[Column]:
+    return [F.xxhash64("doc_id", "source", "text").alias("key"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")]
 
 
 def _stored_sizes(docs: DataFrame) -> DataFrame:
     """Sizes are read several times, so texts are counted once and the narrow table is stored."""
-    sized = _sized(docs.select("doc_id", "source", "text")).drop("text")
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *_text_key())
     return store(sized, new_run_dir(docs.sparkSession, "mix"), "sizes")
 
 
@@ -122,21 +124,26 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
     A document taken whole keeps its text; of a document taken in part, the taken words stay, each
     with the white space behind it. ``n_chars``, if there, is counted anew.
+    Rows equal in doc_id, source and text are mixed each, with the other columns of one of them.
     """
-    names = docs.columns
-    whole = _sized(docs.select("doc_id", "source", "text", F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"))).drop("text")
     narrow = _stored_sizes(docs)
     targets = source_targets(narrow)
-    taken = _taken_blocks(_placed(narrow, targets), draw_blocks(targets, block_words), block_words)
+    placed = _placed(narrow, targets)
+    taken = _taken_blocks(placed, draw_blocks(targets, block_words), block_words)
     passes = taken.groupBy(*ROW, "pass").agg(
         F.sort_array(F.collect_list(F.struct("low", "high"))).alias("parts"), F.sum(F.col("high") - F.col("low")).alias("words")
     )
+    wanted = passes.join(placed.select(*ROW, *TEXT, "size"), ROW).select(*TEXT, "size", "parts", "words")
+    # Texts move once: copies are told apart and joined under the same partitioning.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *_text_key())
+    copy = F.row_number().over(Window.partitionBy(*TEXT).orderBy("text_crc32"))
+    one_each = rows.withColumn("copy", copy).where("copy = 1").drop("copy")
     pieces = F.regexp_extract_all(F.col("row.text"), F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     cut = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(pieces, p["low"] + 1, p["high"] - p["low"]))), "")
     text = F.when(F.col("words") == F.col("size"), F.col("row.text")).otherwise(cut)
-    joined = _placed(whole, targets).join(passes, ROW).withColumn("new_text", text)
+    joined = one_each.join(wanted.hint("merge"), TEXT).withColumn("new_text", text)
     changed = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
-    return joined.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in names))
+    return joined.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
