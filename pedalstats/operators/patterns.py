@@ -7,7 +7,7 @@ year cannot overload a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalstats.functions.calendar import (
@@ -167,6 +167,30 @@ def hourly_profile(clean: DataFrame, time_zone: str = "Europe/Paris") -> DataFra
     )
 
 
+def weekday_hour_by_zone(clean: DataFrame, time_zone: str = "Europe/Paris") -> DataFrame:
+    """Per clock, year, zone, weekday (Monday = 0) and hour: readings, passages, mean and share.
+
+    Every reading counts once on the UTC clock and once on that of ``time_zone``. Shares are of the
+    passages of the same clock, year and zone; their window sees at most 168 rows each.
+    """
+    clocks = F.array(
+        F.struct(F.lit("UTC").alias("clock"), F.col("ts").alias("_t")),
+        F.struct(F.lit(time_zone).alias("clock"), to_local_wall_time("ts", time_zone).alias("_t")),
+    )
+    cells = (
+        clean.select("passages", "zone", F.inline(clocks))
+        .groupBy("clock", F.year("_t").alias("year"), "zone", weekday("_t").alias("weekday"), F.hour("_t").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("passages").alias("passages"))
+    )
+    whole = F.sum("passages").over(Window.partitionBy("clock", "year", "zone"))
+    return cells.withColumns(
+        {
+            "mean_passages": F.col("passages") / F.col("n_rows"),
+            "pct": F.when(whole != 0, F.lit(100.0) * F.col("passages") / whole),
+        }
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of the same results over the input tables.
 
@@ -236,6 +260,21 @@ SELECT first_year, last_year, first_ratio, last_ratio, pct_change,
 FROM changed
 """
 
+WEEKDAY_HOUR_BY_ZONE_SQL = "WITH clean_counts AS (" + CLEAN_COUNTS_SQL + """)
+, clocked AS (
+  SELECT 'UTC' AS clock, zone, ts AS t, passages FROM clean_counts
+  UNION ALL
+  SELECT 'Europe/Paris', zone, timezone('Europe/Paris', ts AT TIME ZONE 'UTC'), passages FROM clean_counts
+), cells AS (
+  SELECT clock, CAST(year(t) AS INTEGER) AS year, zone, CAST(isodow(t) - 1 AS INTEGER) AS weekday,
+    CAST(hour(t) AS INTEGER) AS hour, count(*) AS n_rows, sum(passages) AS passages
+  FROM clocked GROUP BY ALL
+)
+SELECT *, passages / n_rows AS mean_passages,
+  CASE WHEN sum(passages) OVER w <> 0 THEN CAST(100 AS DOUBLE) * passages / sum(passages) OVER w END AS pct
+FROM cells WINDOW w AS (PARTITION BY clock, year, zone)
+"""
+
 HOURLY_PROFILE_SQL = "WITH clean_counts AS (" + CLEAN_COUNTS_SQL + """)
 , clocked AS (
   SELECT 'utc' AS clock, ts AS t, passages FROM clean_counts

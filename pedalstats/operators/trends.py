@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalstats.functions.calendar import month_label
+from pedalstats.functions.calendar import days_in_year, month_label
 from pedalstats.operators.cleaning import CLEAN_COUNTS_SQL
 
 DEFAULT_PANEL_YEARS = tuple(range(2018, 2025))
@@ -223,6 +223,82 @@ def growth_summary(indexed: DataFrame) -> DataFrame:
     )
 
 
+def growth_decomposition(clean: DataFrame, years: Sequence[int] = DEFAULT_PANEL_YEARS) -> DataFrame:
+    """Each year's change in passages, split into matched counters and counters added or removed.
+
+    A counter's calendar month is matched when it has readings in both years. Every listed year but
+    the first has a row. Each monthly total counts once as its own year's and once as the next
+    year's past, so one grouping pairs the years without a self-join.
+    """
+    years = sorted(years)
+    next_year = F.element_at(F.create_map(*(F.lit(y) for pair in zip(years, years[1:]) for y in pair)), F.col("year"))
+    monthly = clean.where(F.col("year").isin(*years)).groupBy("sensor_id", "year", F.month("month").alias("month"))
+    roles = F.array(
+        F.struct(F.col("year").cast("int").alias("_year"), F.col("_sum").alias("now")),
+        F.struct(next_year.cast("int").alias("_year"), F.lit(None).cast("double").alias("now")),
+    )
+    paired = (
+        monthly.agg(F.sum("passages").alias("_sum"))
+        .select("sensor_id", "month", "_sum", F.inline(roles))
+        .groupBy("sensor_id", "month", "_year")
+        .agg(F.max("now").alias("now"), F.max(F.when(F.col("now").isNull(), F.col("_sum"))).alias("before"))
+    )
+    both = F.col("now").isNotNull() & F.col("before").isNotNull()
+
+    def total(value, condition=F.lit(True)):
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0.0))
+
+    sums = paired.groupBy("_year").agg(
+        total(F.col("before")).alias("previous_passages"),
+        total(F.col("now")).alias("passages"),
+        total(F.col("now"), both).alias("_now"),
+        total(F.col("before"), both).alias("_before"),
+        total(F.col("now"), F.col("before").isNull()).alias("added"),
+        (-total(F.col("before"), F.col("now").isNull())).alias("removed"),
+    )
+    listed = clean.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, years[1:]))).alias("year"))
+    joined = listed.join(sums, F.col("year") == F.col("_year"), "left").fillna(0.0)
+    return joined.select(
+        "year",
+        "previous_passages",
+        "passages",
+        (F.col("_now") - F.col("_before")).alias("matched_change"),
+        "added",
+        (F.col("removed") + F.lit(0.0)).alias("removed"),
+        F.when(F.col("_before") != 0, F.col("_now") / F.col("_before")).alias("matched_ratio"),
+    )
+
+
+def sensor_hour_coverage(clean: DataFrame) -> DataFrame:
+    """Per counter and year: distinct hours read, their share of the year and the longest gap.
+
+    A counter's hours of one year are at most 8,784 numbers, whatever the readings repeat, so the
+    gaps are found within one row.
+    """
+    hour_of_year = (F.dayofyear("ts") - 1) * 24 + F.hour("ts")
+    per_year = clean.groupBy("sensor_id", F.year("ts").alias("year")).agg(
+        F.sort_array(F.collect_set(hour_of_year)).alias("_hours")
+    )
+    hours = (days_in_year("year") * 24).cast("int")
+    marks = per_year.select(
+        "sensor_id",
+        "year",
+        F.size("_hours").cast("bigint").alias("hours_read"),
+        hours.alias("hours_in_year"),
+        F.concat(F.array(F.lit(-1)), "_hours").alias("_from"),
+        F.concat("_hours", F.array(hours)).alias("_to"),
+    )
+    gaps = F.zip_with("_from", "_to", lambda a, b: b - a - 1)
+    return marks.select(
+        "sensor_id",
+        "year",
+        "hours_read",
+        "hours_in_year",
+        (F.lit(100.0) * F.col("hours_read") / F.col("hours_in_year")).alias("pct"),
+        F.array_max(gaps).cast("bigint").alias("longest_gap"),
+    )
+
+
 def panel_value_range(readings: DataFrame) -> DataFrame:
     """Year range and passage range of the readings; all NULL when there are none."""
     return readings.agg(
@@ -238,6 +314,40 @@ def panel_value_range(readings: DataFrame) -> DataFrame:
 
 _CLEAN = "WITH clean_counts AS (" + CLEAN_COUNTS_SQL + ")\n"
 
+GROWTH_DECOMPOSITION_SQL = _CLEAN + """
+, totals AS (
+  SELECT sensor_id, year, month(month) AS m, sum(passages) AS p FROM clean_counts
+  WHERE year BETWEEN 2018 AND 2024 GROUP BY ALL
+), paired AS (
+  SELECT coalesce(n.year, b.year + 1) AS year, n.p AS now, b.p AS before
+  FROM totals n FULL JOIN totals b
+    ON n.sensor_id IS NOT DISTINCT FROM b.sensor_id AND n.m = b.m AND n.year = b.year + 1
+)
+SELECT CAST(y.year AS INTEGER) AS year, coalesce(sum(before), 0.0) AS previous_passages,
+  coalesce(sum(now), 0.0) AS passages,
+  coalesce(sum(now - before), 0.0) AS matched_change,
+  coalesce(sum(now) FILTER (WHERE before IS NULL), 0.0) AS added,
+  0.0 - coalesce(sum(before) FILTER (WHERE now IS NULL), 0.0) AS removed,
+  CASE WHEN sum(before) FILTER (WHERE now IS NOT NULL) <> 0
+       THEN sum(now) FILTER (WHERE before IS NOT NULL) / sum(before) FILTER (WHERE now IS NOT NULL) END AS matched_ratio
+FROM range(2019, 2025) y(year) LEFT JOIN paired ON paired.year = y.year
+GROUP BY y.year
+"""
+
+SENSOR_HOUR_COVERAGE_SQL = _CLEAN + """
+, hours AS (SELECT DISTINCT sensor_id, year(ts) AS y, date_trunc('hour', ts) AS h FROM clean_counts)
+, gaps AS (
+  SELECT sensor_id, y, date_diff('hour', coalesce(lag(h) OVER w, make_timestamp(y, 1, 1, 0, 0, 0) - INTERVAL 1 HOUR), h) - 1 AS before,
+    date_diff('hour', h, make_timestamp(y + 1, 1, 1, 0, 0, 0)) - 1 AS after, lead(h) OVER w IS NULL AS is_last
+  FROM hours WINDOW w AS (PARTITION BY sensor_id, y ORDER BY h)
+)
+SELECT sensor_id, CAST(y AS INTEGER) AS year, count(*) AS hours_read,
+  CAST(24 * dayofyear(make_date(y, 12, 31)) AS INTEGER) AS hours_in_year,
+  CAST(100 AS DOUBLE) * count(*) / (24 * dayofyear(make_date(y, 12, 31))) AS pct,
+  greatest(max(before), max(after) FILTER (WHERE is_last)) AS longest_gap
+FROM gaps GROUP BY sensor_id, y
+"""
+
 # Panel of the first non-empty candidate period, as a relation named ``panel``.
 _PANEL_CTE = """
 , c1 AS (SELECT sensor_id FROM clean_counts WHERE year BETWEEN 2018 AND 2024

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalstats.functions.calendar import days_in_year, month_label, month_start
+from pedalstats.functions.calendar import days_in_year, month_label, month_start, weekend_flag
 from pedalstats.operators.cleaning import CLEAN_COUNTS_SQL
 
 # Measures requested from the historical-weather service.
@@ -58,8 +58,8 @@ def weather_requests(
     )
 
 
-def _parsed_replies(responses: DataFrame) -> DataFrame:
-    """Replies with their time and value arrays and a usability flag."""
+def _parsed_replies(responses: DataFrame, *more: Column) -> DataFrame:
+    """Replies with their time and value arrays, a usability flag and the columns ``more``."""
     hourly = F.from_json(F.col("body"), REPLY_SCHEMA)["hourly"]
     values = None
     for variable in VARIABLES:
@@ -77,6 +77,7 @@ def _parsed_replies(responses: DataFrame) -> DataFrame:
         "fetched_at",
         hourly["time"].alias("_time"),
         values.alias("_values"),
+        *more,
     )
     usable = (
         (F.col("status") == 200) & F.col("_time").isNotNull() & F.col("_values").isNotNull()
@@ -173,6 +174,13 @@ def weather_export_rows(hourly: DataFrame) -> DataFrame:
     )
 
 
+# Names keep outer spaces, quotes, backslashes and line breaks in the files.
+EXPORT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+EXPORT_SCHEMA = (
+    "site string, zone_label string, lat double, lon double, ts timestamp_ntz, measure_name string, value double"
+)
+
+
 def write_weather_export(export_rows: DataFrame, out_dir: str) -> list[str]:
     """One headered CSV output per measure, ordered by year, site and ts (year not written).
 
@@ -187,13 +195,90 @@ def write_weather_export(export_rows: DataFrame, out_dir: str) -> list[str]:
             .orderBy("year", "site", "ts")
             .drop("year")
             .write.mode("errorifexists")
-            .option("header", True)
+            .options(**EXPORT_CSV)
             .csv(path)
         )
         paths.append(path)
     return paths
 
 
+def read_weather_export(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The rows of exported measures, typed."""
+    return spark.read.schema(EXPORT_SCHEMA).options(**EXPORT_CSV, multiLine=True).csv(list(paths))
+
+
+def export_differences(written: DataFrame, read: DataFrame) -> DataFrame:
+    """Rows that one side holds more often than the other; ``surplus`` is positive for rows not read back."""
+    both = written.select(*EXPORT_COLUMNS, F.lit(1).alias("_n")).unionByName(
+        read.select(*EXPORT_COLUMNS, F.lit(-1).alias("_n"))
+    )
+    return both.groupBy(*EXPORT_COLUMNS).agg(F.sum("_n").alias("surplus")).where("surplus <> 0")
+
+
+def audit_export(exported: DataFrame, site_readings: DataFrame) -> DataFrame:
+    """Exported rows per measure and year against the sites that counted in that year.
+
+    Sites are compared without outer spaces. Every year of either input has a row for each measure.
+    Sites and rows meet in one grouping, so no year's site list is gathered anywhere.
+    """
+    measures = list(MEASURE_NAMES.values())
+    no_row = F.lit(None).cast("string"), F.lit(None).cast("double")
+    listed = site_readings.select("site", "ts", no_row[0].alias("measure_name"), no_row[1].alias("value"))
+    rows = exported.select("site", "ts", "measure_name", "value").where(F.col("measure_name").isNotNull())
+    is_measure = [F.col("measure_name") == m for m in measures]
+    per_site = (
+        rows.unionByName(listed)
+        .where(F.col("ts").isNotNull())
+        .groupBy(F.year("ts").alias("year"), F.trim("site").alias("site"))
+        .agg(
+            F.bool_or(F.col("measure_name").isNull()).alias("listed"),
+            *(F.count_if(m).alias(f"rows_{i}") for i, m in enumerate(is_measure)),
+            *(F.count_if(m & F.col("value").isNull()).alias(f"nulls_{i}") for i, m in enumerate(is_measure)),
+        )
+    )
+    unlisted = ~F.col("listed") & F.col("site").isNotNull()
+    per_year = per_site.groupBy("year").agg(
+        F.count_if("listed").alias("n_sites"),
+        *(
+            F.struct(
+                F.lit(m).alias("measure_name"),
+                F.sum(f"rows_{i}").alias("actual"),
+                F.count_if(F.col("listed") & (F.col(f"rows_{i}") == 0)).alias("missing_sites"),
+                F.count_if(unlisted & (F.col(f"rows_{i}") > 0)).alias("unlisted_sites"),
+                F.sum(f"nulls_{i}").alias("null_values"),
+            ).alias(f"_m{i}")
+            for i, m in enumerate(measures)
+        ),
+    )
+    expected = (F.col("n_sites") * 24 * days_in_year("year")).cast("bigint")
+    return per_year.select(
+        "year", "n_sites", expected.alias("expected"), F.inline(F.array(*(f"_m{i}" for i in range(len(measures)))))
+    ).select(
+        "measure_name", "year", "n_sites", "expected", "actual", (F.col("actual") == F.col("expected")).alias("ok"),
+        "missing_sites", "unlisted_sites", "null_values",
+    )
+
+
+def weather_reply_windows(responses: DataFrame, time_zone: str = "Europe/Paris") -> DataFrame:
+    """Whether each usable reply covers its requested year hour by hour on the clock of ``time_zone``."""
+    times = F.array_compact(F.array_distinct(F.transform("_time", lambda t: t.try_cast("timestamp_ntz"))))
+    replies = _parsed_replies(responses, F.get_json_object("body", "$.timezone").alias("time_zone")).where("usable")
+    read = replies.select("response_id", "site", F.col("year").cast("int"), "variable", "time_zone", times.alias("_times"))
+
+    def is_wanted(t):
+        return (F.year(t) == F.col("year")) & (F.minute(t) == 0) & (F.extract(F.lit("SECOND"), t) == 0)
+
+    wanted = F.size(F.filter("_times", is_wanted))
+    counted = read.select(
+        "response_id", "site", "year", "variable", "time_zone",
+        F.array_min("_times").alias("first_ts"), F.array_max("_times").alias("last_ts"),
+        (days_in_year("year") * 24 - wanted).cast("bigint").alias("missing_hours"),
+        (F.size("_times") - wanted).cast("bigint").alias("foreign_hours"),
+    )
+    fits = (F.col("time_zone") == time_zone) & (F.col("missing_hours") == 0) & (F.col("foreign_hours") == 0)
+    return counted.withColumn("fits", F.coalesce(fits, F.lit(False)))
+
+
 def hourly_completeness(
     hourly: DataFrame, roster: DataFrame | None = None, variables: Sequence[str] = VARIABLES
 ) -> DataFrame:
@@ -267,6 +352,35 @@ def counts_with_weather(clean: DataFrame, hourly: DataFrame) -> DataFrame:
     )
 
 
+def weather_response_bands(joined: DataFrame) -> DataFrame:
+    """Passages against the usual level by temperature band (5 degrees) and rain band (1 mm).
+
+    The usual level of a row is the mean passages of its counter, year, month, hour and kind of day
+    (weekend or not). Rows are summed per level and band first, so the window that takes the means
+    sees a few rows per level.
+    """
+    level = ["sensor_id", "_year", "_month", "_hour", "_weekend"]
+    cells = (
+        joined.select(
+            "sensor_id", "passages",
+            F.year("ts").alias("_year"), F.month("ts").alias("_month"), F.hour("ts").alias("_hour"),
+            weekend_flag("ts").alias("_weekend"),
+            (F.floor(F.col("temperature") / 5) * 5).cast("int").alias("temperature_from"),
+            F.ceil("precipitation").cast("int").alias("rain_mm"),
+        )
+        .groupBy(*level, "temperature_from", "rain_mm")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("passages").alias("p"))
+    )
+    same = Window.partitionBy(*level)
+    usual = F.col("n") * F.sum("p").over(same) / F.sum("n").over(same)
+    return (
+        cells.withColumn("u", usual)
+        .groupBy("temperature_from", "rain_mm")
+        .agg(F.sum("n").alias("n_rows"), F.sum("p").alias("passages"), F.sum("u").alias("usual"))
+        .withColumn("relative_level", F.when(F.col("usual") != 0, F.col("passages") / F.col("usual")))
+    )
+
+
 def weather_request_coverage(
     site_readings: DataFrame, responses: DataFrame, variables: Sequence[str] = VARIABLES
 ) -> DataFrame:
@@ -356,6 +470,14 @@ JOIN hourly k ON k.variable = 'cloudcover' AND k.value IS NOT NULL AND k.site =
 """
 )
 
+WEATHER_RESPONSE_BANDS_SQL = "WITH joined AS (" + COUNTS_WITH_WEATHER_SQL + """), levels AS (
+  SELECT *, avg(passages) OVER (PARTITION BY sensor_id, year(ts), month(ts), hour(ts), isodow(ts) >= 6) AS u FROM joined
+)
+SELECT CAST(floor(temperature / 5) * 5 AS INTEGER) AS temperature_from, CAST(ceil(precipitation) AS INTEGER) AS rain_mm,
+  count(*) AS n_rows, sum(passages) AS passages, sum(u) AS usual, CASE WHEN sum(u) <> 0 THEN sum(passages) / sum(u) END AS relative_level
+FROM levels GROUP BY 1, 2
+"""
+
 WEATHER_EXPORT_SQL = "WITH hourly AS (" + WEATHER_HOURLY_SQL + """)
 SELECT site, CAST(NULL AS VARCHAR) AS zone_label, lat, lon, ts,
   CASE variable WHEN 'apparent_temperature' THEN 'temperature_apparente'

@@ -64,6 +64,11 @@ def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_hourly(tables.weather_responses(spark, data_dir))
 
 
+def _stored_hourly(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """The flattened hours written once, for jobs that read them for each measure."""
+    return store.store(_hourly(spark, data_dir), run, "weather_hourly")
+
+
 def _regression_readings(spark: SparkSession, data_dir: str, centroids=None) -> DataFrame:
     centroids = centroids if centroids is not None else _centroids(spark, data_dir)
     return cleaning.regression_readings(tables.count_rows(spark, data_dir), centroids)
@@ -77,11 +82,12 @@ def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _regression_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    centroids = _centroids(spark, data_dir)
-    readings = _regression_readings(spark, data_dir, centroids)
+    """The sample; readings and weather hours are stored first, as each is read three times."""
+    run, centroids = store.new_run_dir(spark, "regression_sample"), _centroids(spark, data_dir)
+    readings = store.store(_regression_readings(spark, data_dir, centroids), run, "regression_readings")
     panel = regression.regression_panel(readings)
     selected = spatial.farthest_sensor_per_zone(spatial.sensor_positions(readings, panel, centroids))
-    return regression.regression_sample(readings, selected, _hourly(spark, data_dir))
+    return regression.regression_sample(readings, selected, _stored_hourly(spark, data_dir, run))
 
 
 def _fitted(spark: SparkSession, data_dir: str):
@@ -313,6 +319,16 @@ def growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.growth_summary(base100_index(spark, data_dir))
 
 
+def growth_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in passages: growth at the same counters, counters added and removed."""
+    return trends.growth_decomposition(_clean(spark, data_dir))
+
+
+def sensor_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours read, their share and the longest gap per counter and year."""
+    return trends.sensor_hour_coverage(_clean(spark, data_dir))
+
+
 def panel_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.panel_value_range(panel_readings(spark, data_dir))
 
@@ -340,6 +356,11 @@ def remote_work_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.remote_work_trend(patterns.remote_work_ratio(_clean(spark, data_dir)))
 
 
+def weekday_hour_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic by weekday and hour in each zone, on the UTC and the city's local clock."""
+    return patterns.weekday_hour_by_zone(_clean(spark, data_dir), TIME_ZONE)
+
+
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday by hour traffic per year, on the UTC and the city's local clock."""
     return patterns.hourly_profile(_clean(spark, data_dir), TIME_ZONE)
@@ -420,6 +441,24 @@ def weather_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*weather.EXPORT_COLUMNS)
 
 
+def weather_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported weather files read back and checked against the sites that counted.
+
+    Stores the rows that differ between what was written and what was read.
+    """
+    run = store.new_run_dir(spark, "weather_export_audit")
+    rows = weather.weather_export_rows(_stored_hourly(spark, data_dir, run))
+    exported = weather.read_weather_export(spark, weather.write_weather_export(rows, f"{run}/csv"))
+    differences = store.store(weather.export_differences(rows, exported), run, "differences")
+    log.info("weather export: %d rows differ between files and source", differences.count())
+    return weather.audit_export(exported, _site_readings(spark, data_dir))
+
+
+def weather_reply_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each usable weather reply covers its requested year in city local time."""
+    return weather.weather_reply_windows(tables.weather_responses(spark, data_dir), TIME_ZONE)
+
+
 def hourly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.hourly_completeness(_hourly(spark, data_dir))
 
@@ -436,7 +475,13 @@ def monthly_zone_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counts_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.counts_with_weather(_clean(spark, data_dir), _hourly(spark, data_dir))
+    run = store.new_run_dir(spark, "counts_with_weather")
+    return weather.counts_with_weather(_clean(spark, data_dir), _stored_hourly(spark, data_dir, run))
+
+
+def weather_response_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic relative to its usual level by temperature and rain band."""
+    return weather.weather_response_bands(counts_with_weather(spark, data_dir))
 
 
 # ---------------------------------------------------------------- regression
@@ -450,6 +495,11 @@ def regression_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return _regression_sample(spark, data_dir)
 
 
+def log_count_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range of the counts and of their logarithms in the regression sample."""
+    return regression.log_count_range(_regression_sample(spark, data_dir))
+
+
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log counts with weather and calendar indicators; the sample is stored first."""
     run = store.new_run_dir(spark, "design_matrix")
@@ -556,7 +606,7 @@ def weather_zone_study(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     export = weather.weather_export_rows(hourly)
     weather.write_weather_export(export, f"{run}/weather_export")
-    store.store(weather.hourly_completeness(hourly), run, "hourly_completeness")
+    store.store(weather.hourly_completeness(hourly, roster=sites), run, "hourly_completeness")
     filled = spatial.fill_missing_zone(export.select(*weather.EXPORT_COLUMNS), zones)
     monthly = store.store(weather.monthly_zone_weather(filled), run, "monthly_zone_weather")
     # One row per measure and month; sites outside all districts are the entry without a label.
@@ -576,13 +626,13 @@ def weather_effect_study(spark: SparkSession, data_dir: str) -> DataFrame:
     run = store.new_run_dir(spark, "weather_effect_study")
     history = hist.load_or_build_history(spark, data_dir)
     centroids = _centroids(spark, data_dir)
-    readings = cleaning.regression_readings(history, centroids)
+    readings = store.store(cleaning.regression_readings(history, centroids), run, "regression_readings")
     panel = regression.regression_panel(readings)
     positions = spatial.sensor_positions(readings, panel, centroids)
     selected = store.store(spatial.farthest_sensor_per_zone(positions), run, "selected_counters")
     store.store(spatial.selection_summary(selected), run, "selection_summary")
     store.store(spatial.uncovered_zones(selected), run, "uncovered_zones")
-    hourly = weather.weather_hourly(tables.weather_responses(spark, data_dir))
+    hourly = _stored_hourly(spark, data_dir, run)
     sample = store.store(regression.regression_sample(readings, selected, hourly), run, "regression_sample")
     design = store.store(regression.design_matrix(sample), run, "design_matrix")
     fit = regression.fit_ols(design)

@@ -42,12 +42,15 @@ REFERENCE_SQL: dict[str, str] = {
     "panel_annual_totals": trends.PANEL_ANNUAL_TOTALS_SQL,
     "base100_index": trends.BASE100_INDEX_SQL,
     "growth_summary": trends.GROWTH_SUMMARY_SQL,
+    "growth_decomposition": trends.GROWTH_DECOMPOSITION_SQL,
+    "sensor_hour_coverage": trends.SENSOR_HOUR_COVERAGE_SQL,
     "panel_value_range": trends.PANEL_VALUE_RANGE_SQL,
     "commute_share": patterns.COMMUTE_SHARE_SQL,
     "commute_share_overall": patterns.COMMUTE_SHARE_OVERALL_SQL,
     "commute_share_local_clock": patterns.COMMUTE_SHARE_LOCAL_CLOCK_SQL,
     "remote_work_ratio": patterns.REMOTE_WORK_RATIO_SQL,
     "remote_work_trend": patterns.REMOTE_WORK_TREND_SQL,
+    "weekday_hour_by_zone": patterns.WEEKDAY_HOUR_BY_ZONE_SQL,
     "hourly_profile": patterns.HOURLY_PROFILE_SQL,
     "repeated_readings": quality.REPEATED_READINGS_SQL,
     "sensor_renames": quality.SENSOR_RENAMES_SQL,
@@ -60,5 +63,6 @@ REFERENCE_SQL: dict[str, str] = {
     "weather_hourly": weather.WEATHER_HOURLY_SQL,
     "hourly_completeness": weather.HOURLY_COMPLETENESS_SQL,
     "counts_with_weather": weather.COUNTS_WITH_WEATHER_SQL,
+    "weather_response_bands": weather.WEATHER_RESPONSE_BANDS_SQL,
     "weather_export": weather.WEATHER_EXPORT_SQL,
 }
