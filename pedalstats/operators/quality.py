@@ -226,7 +226,7 @@ def reconcile_null_counts(count_rows: DataFrame, layouts: DataFrame, history: Da
         *[F.array_contains("columns", h).alias(f"_has_{c}") for h, c in HEADER_COLUMNS.items()],
     )
     kept = count_rows.where(F.col("extra_fields").isNull())
-    joined = kept.join(F.broadcast(presence), kept["source_file"] == presence["_file"], "left")
+    joined = kept.join(presence, kept["source_file"] == presence["_file"], "left")
 
     def part_null(c: str) -> F.Column:
         if c == "source_file":

@@ -204,7 +204,8 @@ def write_weather_export(export_rows: DataFrame, out_dir: str) -> list[str]:
 
 def read_weather_export(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The rows of exported measures, typed."""
-    return spark.read.schema(EXPORT_SCHEMA).options(**EXPORT_CSV, multiLine=True).csv(list(paths))
+    # Only fields without quotes are NULL: the mark that stands for them occurs in no value, "" is an empty name.
+    return spark.read.schema(EXPORT_SCHEMA).options(**EXPORT_CSV, multiLine=True, nullValue="\0").csv(list(paths))
 
 
 def export_differences(written: DataFrame, read: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pedalstats.operators import cleaning, patterns, quality, regression, spatia
 from pedalstats.sources import history as hist
 from pedalstats.sources import store, tables
 from pedalstats.sources import zones as districts
+from pedalstats.streaming import current
 
 log = logging.getLogger(__name__)
 
@@ -144,6 +145,15 @@ def clean_site_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _site_readings(spark, data_dir)
 
 
+def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current reading per counter and time, from count lines read as a stream."""
+    run = store.new_run_dir(spark, "current_readings")
+    # A stream takes a folder or a pattern; the braces make a pattern of a table that is a single file.
+    lines = tables.table_path(data_dir, f"{{{tables.COUNT_ROWS}}}")
+    current.add_new_lines(spark, lines, f"{run}/readings", f"{run}/progress").awaitTermination()
+    return current.current_readings(spark, f"{run}/readings", tables.source_files(spark, data_dir))
+
+
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept and removed by each cleaning rule."""
     return cleaning.filter_funnel(tables.count_rows(spark, data_dir))

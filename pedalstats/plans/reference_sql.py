@@ -8,6 +8,7 @@ checked by the unit tests instead.
 
 from pedalstats.operators import cleaning, patterns, quality, regression, spatial, trends, weather
 from pedalstats.sources import history
+from pedalstats.streaming import current
 
 REFERENCE_SQL: dict[str, str] = {
     "header_layouts": history.HEADER_LAYOUTS_SQL,
@@ -16,6 +17,7 @@ REFERENCE_SQL: dict[str, str] = {
     "clean_counts": cleaning.CLEAN_COUNTS_SQL,
     "filter_funnel": cleaning.FILTER_FUNNEL_SQL,
     "bad_reading_quarantine": cleaning.BAD_READING_QUARANTINE_SQL,
+    "current_readings": current.CURRENT_READINGS_SQL,
     "regression_readings": cleaning.REGRESSION_READINGS_SQL,
     "table_shape": quality.TABLE_SHAPE_SQL,
     "measure_summary": quality.MEASURE_SUMMARY_SQL,

@@ -5,22 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table broadcast to every executor by explicit choice.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest dimension table broadcast to every executor by explicit choice, in bytes of its rows as JSON text.
+BROADCAST_BYTES = 64_000_000
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1 rows)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a dimension proven to hold at most ``limit`` rows.
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast hint for a dimension measured to hold at most ``limit`` bytes.
 
     Beyond the limit the table is returned unchanged and the join shuffles;
     adaptive execution may still broadcast it from measured sizes.
     """
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+    size = df.select(F.octet_length(F.to_json(F.struct("*"))).alias("size")).agg(F.sum("size")).first()[0]
+    return F.broadcast(df) if (size or 0) <= limit else df
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
