@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pedalstats.functions.calendar import month_start
@@ -67,9 +67,12 @@ def typed_fields(raw: DataFrame) -> DataFrame:
     )
 
 
-def parse_and_keep(raw: DataFrame, keep) -> DataFrame:
+def parse_and_keep(raw: DataFrame, keep, funnel: Observation | None = None) -> DataFrame:
     """Raw columns plus the parsed fields, for the lines where ``keep(parsed)`` holds.
 
+    With ``funnel``, the first action on the result also counts the lines that pass each cleaning
+    rule (``observed_funnel``), so a report costs no second parse.
+
     Parsing is a generator step (one parsed row per line) and the filter on
     its output stays above it, so every regex runs once per line inside
     generated code. A plain filter on a parsing projection would be pushed
@@ -77,6 +80,8 @@ def parse_and_keep(raw: DataFrame, keep) -> DataFrame:
     the parsed struct would leave code generation.
     """
     parsed = raw.select(*raw.columns, F.inline(F.array(_typed_struct())))
+    if funnel is not None:
+        parsed = parsed.observe(funnel, *_passing_counts())
     fields = F.struct(*[F.col(c) for c in ("_ts", "_passages", "_lat", "_lon")])
     return parsed.where(keep(fields))
 
@@ -101,14 +106,13 @@ def is_clean_reading(t: F.Column) -> F.Column:
     return t["_ts"].isNotNull() & (t["_passages"] >= 0) & t["_lat"].isNotNull() & t["_lon"].isNotNull()
 
 
-def clean_counts(raw: DataFrame, centroids: Centroids) -> DataFrame:
-    """Typed UTC readings with position, year, month and nearest-centroid zone.
+def typed_readings(raw: DataFrame, funnel: Observation | None = None) -> DataFrame:
+    """Typed UTC readings with position, year and month; see ``parse_and_keep`` for ``funnel``.
 
     Keeps lines with a valid time, a number >= 0 and valid coordinates.
     Repeated lines stay repeated (no dedupe).
     """
-    kept = parse_and_keep(without_overlong(raw), is_clean_reading)
-    typed = kept.select(
+    return parse_and_keep(without_overlong(raw), is_clean_reading, funnel).select(
         F.col("sensor_id"),
         F.col("site_name").alias("site"),
         F.col("_ts").alias("ts"),
@@ -118,19 +122,39 @@ def clean_counts(raw: DataFrame, centroids: Centroids) -> DataFrame:
         F.year("_ts").alias("year"),
         month_start("_ts").alias("month"),
     )
-    return with_zone(typed, centroids).select(*CLEAN_COLUMNS)
 
 
-def filter_funnel(raw: DataFrame) -> DataFrame:
-    """Rows in, kept and removed by each successive cleaning rule, in one pass."""
+def clean_counts(raw: DataFrame, centroids: Centroids, funnel: Observation | None = None) -> DataFrame:
+    """``typed_readings`` with the zone of the nearest centroid."""
+    return with_zone(typed_readings(raw, funnel), centroids).select(*CLEAN_COLUMNS)
+
+
+def _passing_counts() -> list[F.Column]:
+    """Counts of all lines and of those that pass each successive rule, over the typed fields."""
     flags = rule_flags()
-    typed = typed_fields(without_overlong(raw))
-    cumulative = []
+    cumulative = [F.count(F.lit(1)).alias("all_rows")]
     passed = F.lit(True)
     for step in FUNNEL_STEPS:
         passed = passed & flags[step]
         cumulative.append(F.count_if(passed).alias(step))
-    counts = typed.agg(F.count(F.lit(1)).alias("all_rows"), *cumulative)
+    return cumulative
+
+
+def filter_funnel(raw: DataFrame) -> DataFrame:
+    """Rows in, kept and removed by each successive cleaning rule, in one pass."""
+    return _funnel_steps(typed_fields(without_overlong(raw)).agg(*_passing_counts()))
+
+
+def observed_funnel(spark: SparkSession, funnel: Observation) -> DataFrame:
+    """``filter_funnel`` from the counts that an action on the cleaned readings collected."""
+    counted = funnel.get
+    names = ["all_rows", *FUNNEL_STEPS]
+    return _funnel_steps(
+        spark.createDataFrame([tuple(counted.get(n, 0) for n in names)], ", ".join(f"{n} bigint" for n in names))
+    )
+
+
+def _funnel_steps(counts: DataFrame) -> DataFrame:
     stack_args = ", ".join(
         f"{i + 1}, '{step}', {prev}, {step}"
         for i, (step, prev) in enumerate(zip(FUNNEL_STEPS, ["all_rows"] + FUNNEL_STEPS[:-1]))

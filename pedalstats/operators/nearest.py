@@ -64,10 +64,6 @@ def with_nearest_zone(
         best = nearest_centroid("lat", "lon", centroids)
         out = df.withColumn(zone, best["zone"])
         return out.withColumn(distance, best["distance"]) if distance else out
-    if df.isStreaming:
-        raise ValueError(
-            "a streaming input needs the inlined centroid list; the table search joins distinct positions"
-        )
     matched = nearest_zones(df, centroids).select(
         F.col("lat").alias("_nz_lat"),
         F.col("lon").alias("_nz_lon"),

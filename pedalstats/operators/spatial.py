@@ -148,21 +148,23 @@ def sites_per_year(site_readings: DataFrame, zones: DataFrame | None = None, cel
     return label_by_shapes(first, zones, cell).select("year", "site", "coordinates", "lat", "lon", "zone_label")
 
 
-def _joined_list(value: F.Column) -> F.Column:
-    """Values joined with '; ' in site-name order, NULLs skipped, '' when none."""
-    entries = F.sort_array(F.collect_list(F.struct(F.col("site"), value.alias("v"))))
-    kept = F.filter(entries, lambda e: e["v"].isNotNull())
-    return F.array_join(F.transform(kept, lambda e: e["v"]), "; ")
-
-
 def zone_roster(sites: DataFrame) -> DataFrame:
-    """Per year and district (NULL included): sites and positions joined into text lists."""
-    grouped = sites.groupBy("year", "zone_label").agg(
-        F.count(F.lit(1)).alias("n_sites"),
-        _joined_list(F.col("site")).alias("sites"),
-        _joined_list(F.col("coordinates")).alias("coordinates"),
-        _joined_list(plain_decimal_text("lat")).alias("latitudes"),
-        _joined_list(plain_decimal_text("lon")).alias("longitudes"),
+    """Per year and district (NULL included): sites and positions joined into text lists.
+
+    The lists are in site-name order, with NULLs skipped. A district's sites are gathered once.
+    """
+    site = F.struct(
+        "site", "coordinates", plain_decimal_text("lat").alias("latitude"), plain_decimal_text("lon").alias("longitude")
+    )
+    gathered = sites.groupBy("year", "zone_label").agg(F.sort_array(F.collect_list(site)).alias("_sites"))
+    grouped = gathered.select(
+        "year",
+        "zone_label",
+        F.size("_sites").alias("n_sites"),
+        F.array_join("_sites.site", "; ").alias("sites"),
+        F.array_join("_sites.coordinates", "; ").alias("coordinates"),
+        F.array_join("_sites.latitude", "; ").alias("latitudes"),
+        F.array_join("_sites.longitude", "; ").alias("longitudes"),
     )
     with_zone = grouped.withColumn("zone", extract_number("zone_label"))
     return with_zone.orderBy("year", F.asc_nulls_last("zone"), F.asc_nulls_last("zone_label")).select(

@@ -1,9 +1,8 @@
 """Hourly weather: request table, flattening stored replies, audits and joins to counts.
 
 A stored reply holds one site-year of one measure as parallel JSON arrays.
-Replies are parsed with ``from_json`` and exploded on the executors. The
-choice of the reply to use per request moves only ids through the shuffle,
-never the large bodies.
+Replies are parsed with ``from_json`` and exploded on the executors. Where a
+request was answered more than once, the reply to use is chosen by ids.
 """
 
 from __future__ import annotations
@@ -85,14 +84,19 @@ def _parsed_replies(responses: DataFrame, *more: Column) -> DataFrame:
     return parsed.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
-def chosen_replies(responses: DataFrame) -> DataFrame:
-    """Id of the usable reply per (site, year, measure): latest fetch, then highest id."""
-    parsed = _parsed_replies(responses).where("usable")
-    return (
-        parsed.groupBy("site", "year", "variable")
-        .agg(F.max(F.struct("fetched_at", "response_id")).alias("_best"))
-        .select(F.col("_best.response_id").alias("response_id"))
+def superseded_replies(answered: DataFrame) -> DataFrame:
+    """Ids of replies that another one to the same (site, year, measure) replaces.
+
+    The latest usable reply stays, then the one with the highest id. Only requests answered more
+    than once are looked at, so few bodies are parsed here.
+    """
+    request = ["site_name", "year", "variable"]
+    repeated = answered.groupBy(*request).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*request)
+    best_first = Window.partitionBy("site", "year", "variable").orderBy(
+        F.desc("usable"), F.desc("fetched_at"), F.desc("response_id")
     )
+    parsed = _parsed_replies(answered.join(repeated, request, "left_semi"))
+    return parsed.withColumn("_rank", F.rank().over(best_first)).where("_rank > 1").select("response_id")
 
 
 def weather_hourly(responses: DataFrame) -> DataFrame:
@@ -100,8 +104,8 @@ def weather_hourly(responses: DataFrame) -> DataFrame:
 
     Time and value arrays are paired up to the shorter one; JSON null stays NULL.
     """
-    chosen = responses.join(chosen_replies(responses), "response_id", "left_semi")
-    parsed = _parsed_replies(chosen)
+    answered = responses.where("status = 200")
+    parsed = _parsed_replies(answered.join(superseded_replies(answered), "response_id", "left_anti"))
     n = F.least(F.size("_time"), F.size("_values"))
     zipped = F.arrays_zip(
         F.slice("_time", 1, n).alias("t"), F.slice("_values", 1, n).alias("v")

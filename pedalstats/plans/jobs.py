@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pedalstats.operators import cleaning, patterns, quality, regression, spatial, trends, weather
@@ -117,27 +117,32 @@ def overlong_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored all-text history: reused when complete, else built; with a per-file report."""
-    history = hist.load_or_build_history(spark, data_dir)
-    run = store.new_run_dir(spark, "consolidate_history")
-    report = store.store(hist.history_report(history), run, "history_report")
-    for row in report.orderBy("source_file").collect():
-        log.info("history file %s: %d rows, years %s", row["source_file"], row["n_rows"], row["years"])
+    """The stored all-text history and its per-file report: reused when complete, else built."""
+    path = hist.history_path(spark, data_dir)
+    history = hist.load_or_build_history(spark, data_dir, path)
+    store.load_or_build(spark, f"{path}-report", lambda: hist.history_report(history))
+    log.info("rows and years of each history file: %s-report", path)
     return history
 
 
 # ---------------------------------------------------------------- cleaning
 
 
+def _store_clean(raw: DataFrame, centroids, run: str) -> DataFrame:
+    """Store the cleaned readings by year, and the filter funnel that the same pass counted."""
+    funnel = Observation("filter_funnel")
+    stored = store.store(cleaning.clean_counts(raw, centroids, funnel), run, "clean_counts", ["year"])
+    store.store(cleaning.observed_funnel(raw.sparkSession, funnel), run, "filter_funnel")
+    return stored.select(*cleaning.CLEAN_COLUMNS)
+
+
 def clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed UTC readings, stored partitioned by year, with the filter funnel stored beside them."""
     run = store.new_run_dir(spark, "clean_counts")
-    raw = tables.count_rows(spark, data_dir)
-    funnel = store.store(cleaning.filter_funnel(raw), run, "filter_funnel")
-    for row in funnel.orderBy("step").collect():
+    stored = _store_clean(tables.count_rows(spark, data_dir), _centroids(spark, data_dir), run)
+    for row in spark.read.parquet(f"{run}/filter_funnel").orderBy("step").collect():
         log.info("filter %s: %d in, %d removed", row["step_name"], row["rows_in"], row["rows_removed"])
-    stored = store.store(cleaning.clean_counts(raw, _centroids(spark, data_dir)), run, "clean_counts", ["year"])
-    return stored.select(*cleaning.CLEAN_COLUMNS)
+    return stored
 
 
 def clean_site_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -557,9 +562,7 @@ def traffic_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = store.new_run_dir(spark, "traffic_study")
     history = hist.load_or_build_history(spark, data_dir)
-    centroids = _centroids(spark, data_dir)
-    store.store(cleaning.filter_funnel(history), run, "filter_funnel")
-    clean = store.store(cleaning.clean_counts(history, centroids), run, "clean_counts", ["year"])
+    clean = _store_clean(history, _centroids(spark, data_dir), run)
     store.store(trends.monthly_totals(clean), run, "monthly_totals")
     store.store(trends.top_zones(clean), run, "top_zones")
     panel = store.store(trends.panel_with_fallback(clean), run, "panel")

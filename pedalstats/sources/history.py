@@ -128,19 +128,26 @@ def history_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return store.fingerprint(data_dir.rstrip("/"), [tuple(map(str, row)) for row in state])
 
 
-def load_or_build_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the history of ``data_dir`` in its present state is stored."""
+    return f"{store.shared_work_dir(spark)}/history/{history_fingerprint(spark, data_dir)}"
+
+
+def load_or_build_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The stored history of ``data_dir``: reused when completely written, else built.
 
-    Stored as Parquet partitioned by file year, so later year filters prune files.
+    Stored as Parquet partitioned by file year, so later year filters prune files. ``path`` saves
+    asking for ``history_path`` twice.
     """
-    path = f"{store.shared_work_dir(spark)}/history/{history_fingerprint(spark, data_dir)}"
+    path = path or history_path(spark, data_dir)
 
     def build() -> DataFrame:
         return consolidate_history(
             tables.count_rows(spark, data_dir), tables.source_files(spark, data_dir)
         )
 
-    stored = store.load_or_build(spark, path, build, partition_by=["file_year"])
+    schema = ", ".join(f"{c} {'int' if c == 'file_year' else 'string'}" for c in HISTORY_COLUMNS)
+    stored = store.load_or_build(spark, path, build, partition_by=["file_year"], schema=schema)
     return stored.select(*HISTORY_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Size checks before a table is broadcast or collected to the driver."""
+"""Size checks before a table is broadcast."""
 
 from __future__ import annotations
 
@@ -17,11 +17,3 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     """
     size = df.select(F.octet_length(F.to_json(F.struct("*"))).alias("size")).agg(F.sum("size")).first()[0]
     return F.broadcast(df) if (size or 0) <= limit else df
-
-
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a small table to the driver after proving it has at most ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is too large to collect")
-    return rows

@@ -75,9 +75,12 @@ def load_or_build(
     build: Callable[[], DataFrame],
     partition_by: list[str] | None = None,
     compression: str = "snappy",
+    schema: str | None = None,
 ) -> DataFrame:
     """Read the complete table at ``path``, or build, write and read it.
 
+    A partitioned table needs its ``schema`` to be read when it has no rows.
+
     A folder left by an interrupted write is kept as it is. The next build goes to
     the next numbered folder beside it, where later runs look for it too.
     """
@@ -85,10 +88,9 @@ def load_or_build(
     while not is_complete(spark, target) and _exists(spark, target):
         attempt += 1
         target = f"{path.rstrip('/')}-{attempt}"
-    if is_complete(spark, target):
-        return spark.read.parquet(target)
-    write_parquet(build(), target, partition_by, compression)
-    return spark.read.parquet(target)
+    if not is_complete(spark, target):
+        write_parquet(build(), target, partition_by, compression)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(target)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -97,7 +99,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def store(df: DataFrame, run_dir: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as table ``name`` of a run and return it read back (lineage cut)."""
+    """Write ``df`` as table ``name`` of a run and return it read back (lineage cut).
+
+    Its schema is known, so no file is read for it, and a partitioned table without rows, which has
+    no files, can be read too.
+    """
     path = f"{run_dir}/{name}"
     write_parquet(df, path, partition_by)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

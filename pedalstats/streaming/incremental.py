@@ -6,16 +6,18 @@ not seen (its checkpoint records them), applies the same row-local cleaning
 as the batch job and appends the typed readings to a year-partitioned table.
 The cleaning is stateless, so no watermark or state store is needed; the
 query survives restarts and lost executors through its checkpoint.
+
+Zones are not stored: ``cleaned_readings`` adds them on reading, from any number
+of reference points, so new district borders need no second run of the stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pedalstats.operators.cleaning import clean_counts
+from pedalstats.operators.cleaning import CLEAN_COLUMNS, typed_readings, with_zone
+from pedalstats.operators.nearest import Centroids
 
 COUNT_ROWS_SCHEMA = (
     "sensor_id string, site_name string, hourly_count string, reading_time string, "
@@ -26,7 +28,6 @@ COUNT_ROWS_SCHEMA = (
 def clean_new_lines(
     spark: SparkSession,
     incoming_dir: str,
-    centroids: Sequence[tuple[int, float, float]],
     out_dir: str,
     checkpoint_dir: str,
     max_files_per_batch: int = 1000,
@@ -43,7 +44,7 @@ def clean_new_lines(
         .parquet(incoming_dir)
     )
     return (
-        clean_counts(lines, centroids)
+        typed_readings(lines)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .partitionBy("year")
@@ -51,3 +52,8 @@ def clean_new_lines(
         .trigger(availableNow=True)
         .start(out_dir)
     )
+
+
+def cleaned_readings(spark: SparkSession, out_dir: str, centroids: Centroids) -> DataFrame:
+    """The readings that ``clean_new_lines`` stored so far, with the zone of the nearest centroid."""
+    return with_zone(spark.read.parquet(out_dir), centroids).select(*CLEAN_COLUMNS)

@@ -11,7 +11,7 @@ from conftest import data_root
 from pedalstats.operators import cleaning, quality
 from pedalstats.plans import jobs
 from pedalstats.sources import history, store, tables
-from pedalstats.sources.zones import centroid_list
+from pedalstats.sources.zones import reference_points
 
 COUNT_SCHEMA = (
     "sensor_id string, site_name string, hourly_count string, reading_time string, install_date string, "
@@ -144,7 +144,7 @@ def test_store_never_overwrites(spark):
 
 
 def test_centroids_are_read_in_zone_order(spark):
-    got = centroid_list(tables.zone_centroids(spark, f"{data_root()}/sf0.001"))
+    got = reference_points(tables.zone_centroids(spark, f"{data_root()}/sf0.001"))
     assert [z for z, _, _ in got] == list(range(1, 21))
 
 
