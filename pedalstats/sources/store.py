@@ -13,7 +13,6 @@ import hashlib
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_SUBDIR = "pedalstats"
@@ -38,21 +37,14 @@ def fingerprint(*parts: object) -> str:
     return digest[:16]
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a table whose write was committed."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a table whose write was committed."""
+    return _exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def write_parquet(
