@@ -1,8 +1,9 @@
 """Near-duplicate paragraphs across a corpus: MinHash banding, exact Jaccard similarity, components.
 
-A paragraph is a line of at least ``MIN_WORDS`` words. Equal paragraphs are one class, so copies cost
-one candidate. ``BANDS`` bands of ``ROWS`` minima find a pair at the similarity limit with probability
-above 0.9998. Classes that share a band are compared by their exact sets of word shingles.
+A paragraph is a line with at least one shingle of ``SHINGLE`` words, so texts wrapped into short
+lines have paragraphs too. Equal paragraphs are one class, so copies cost one candidate. ``BANDS``
+bands of ``ROWS`` minima find a pair at the similarity limit with probability above 0.9998. Classes
+that share a band are compared by their exact sets of word shingles.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pedalstats.llm.components import components, link
 from pedalstats.sources.store import new_run_dir, store
 from pedalstats.sources.tables import read_table
 
-MIN_WORDS = 20
 SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 12, 3
@@ -67,7 +67,7 @@ def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _find_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         rows, places, texts = lines_of(piece)
-        long = np.flatnonzero(np.diff(split_words(texts)[1]) >= MIN_WORDS)
+        long = np.flatnonzero(np.diff(split_words(texts)[1]) >= SHINGLE)
         if not len(long):
             continue
         words, starts = split_words(texts.take(pa.array(long)))

@@ -102,7 +102,7 @@ def test_multikey_order():
 def test_repeated_paragraphs(docs, texts, empty):
     lines = [
         ((i, k), {tuple(w[j : j + 5]) for j in range(len(w) - 4)})
-        for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if len(w := WORD.findall(lower(line))) >= 20
+        for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n")) if len(w := WORD.findall(lower(line))) >= 5
     ]
     label = list(range(len(lines)))
     for a in range(len(lines)):
@@ -118,6 +118,12 @@ def test_repeated_paragraphs(docs, texts, empty):
     assert paragraphs.repeated_paragraphs(empty).count() == 0
 
 
+def test_short_lines_are_paragraphs(spark):
+    rows = [(1, "one two three four five\nonly four words here"), (2, "only four words here\nOne two  three four five"), (3, "one two three four six")]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["line"], r["group_doc_id"], r["group_line"], r["removed"]) for r in found} == {(1, 0, 1, 0, False), (2, 1, 1, 0, True)}
+
+
 def test_benchmark_windows(spark, docs, texts, empty):
     items = [(1, " ".join(WORD.findall(texts[3])[5:30])), (2, "two WORDS"), (3, None), (None, "!!"), (10, texts[0])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
