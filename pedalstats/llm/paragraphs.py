@@ -123,6 +123,22 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
+def deal(members: DataFrame, block: int = BLOCK, call: int = CALL) -> DataFrame:
+    """The members of each band value (``n`` of them) in pairs of blocks, and the task call that compares each pair.
+
+    A member comes once for every block of its band value. The calls follow the rows after that, so
+    one holds about ``call`` rows even if a single band value has most members.
+    """
+    blocks = F.ceil(F.col("n") / block)
+    rows = members.agg(F.sum(blocks)).first()[0] or 0
+    mine = F.pmod(F.xxhash64("same"), blocks)
+    dealt = members.select("same", "band", "value", mine.alias("mine"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
+        "same", "band", "value", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"),
+        F.when(F.col("mine") == F.col("other"), 2).when(F.col("mine") < F.col("other"), 0).otherwise(1).alias("side"),
+    )
+    return dealt.withColumn("call", F.pmod(F.xxhash64("band", "value", "low", "high"), F.lit(max(1, rows // call))))
+
+
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """Every paragraph that has a near-duplicate, with its group and whether it should go.
 
@@ -141,14 +157,7 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     wanted = members.select("same", "example.*").distinct().groupBy("key").agg(F.collect_list(F.struct("same", "line")).alias("wanted"))
     one_each = keyed.join(wanted.hint("merge"), "key")
     sets = store(one_each.select("text", "wanted").mapInArrow(_find_sets, "same long, shingles array<long>"), folder, "sets").dropDuplicates(["same"])
-    blocks = F.ceil(F.col("n") / BLOCK)
-    mine = F.pmod(F.xxhash64("same"), blocks)
-    dealt = members.select("same", "band", "value", mine.alias("mine"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
-        "same", "band", "value", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"),
-        F.when(F.col("mine") == F.col("other"), 2).when(F.col("mine") < F.col("other"), 0).otherwise(1).alias("side"),
-    )
-    calls = max(1, members.count() // CALL)
-    called = dealt.join(sets.hint("merge"), "same").withColumn("call", F.pmod(F.xxhash64("band", "value", "low", "high"), F.lit(calls)))
+    called = deal(members).join(sets.hint("merge"), "same")
     links = called.groupBy("call").applyInArrow(_compare, "a long, b long")
     found = components(links).withColumnRenamed("node", "same")
     grouped = lines.drop("bands").join(found, "same", "left").withColumn("group", F.coalesce("component", "same"))

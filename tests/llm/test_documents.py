@@ -124,6 +124,18 @@ def test_short_lines_are_paragraphs(spark):
     assert {(r["doc_id"], r["line"], r["group_doc_id"], r["group_line"], r["removed"]) for r in found} == {(1, 0, 1, 0, False), (2, 1, 1, 0, True)}
 
 
+def test_hot_band_value_is_dealt_to_many_calls(spark):
+    members = spark.range(400).selectExpr("id as same", "0 as band", "7L as value", "400L as n")
+    rows = paragraphs.deal(members, block=10, call=100).collect()
+    assert len(rows) == 400 * 40
+    assert max(collections.Counter(r["call"] for r in rows).values()) <= 400
+    met = collections.defaultdict(set)
+    for r in rows:
+        met[r["low"], r["high"]].add(r["same"])
+    pairs = {(a, b) for group in met.values() for a in group for b in group}
+    assert len(pairs) == 400 * 400
+
+
 def test_benchmark_windows(spark, docs, texts, empty):
     items = [(1, " ".join(WORD.findall(texts[3])[5:30])), (2, "two WORDS"), (3, None), (None, "!!"), (10, texts[0])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
