@@ -35,39 +35,52 @@ def start(weights: np.ndarray, states: int, seed: int = 5) -> Chain:
     return Chain(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emit / emit.sum(axis=0))
 
 
-def expected(chain: Chain, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Expected counts of starts, steps and emissions over all sequences, laid out like ``Chain.flat``."""
-    states = len(chain.first)
-    begins, first, step, emit = np.cumsum(lengths) - lengths, np.zeros(states), np.zeros((states, states)), np.zeros_like(chain.emit)
+def expected(chain: Chain, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, float]:
+    """Expected counts of starts, steps and emissions over all sequences, laid out like ``Chain.flat``, and their log10 likelihood.
+
+    Values per token have the precision of ``chain``; sums are doubles.
+    """
+    states, kind = len(chain.first), chain.emit.dtype
+    begins, first, step, emit = np.cumsum(lengths) - lengths, np.zeros(states), np.zeros((states, states)), np.zeros(chain.emit.shape)
     parts = -(-lengths // STRETCH)
     at = np.repeat(begins, parts) + STRETCH * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
     size = np.minimum(np.repeat(begins + lengths, parts) - at, STRETCH)
     order = np.argsort(-size, kind="stable")
     at, size = at[order], size[order]
+    shares, forth, likelihood = np.ascontiguousarray(chain.emit.T), np.ascontiguousarray(chain.step.T), 0.0
     for low in range(0, len(at), BLOCK):
         here, long = at[low : low + BLOCK], size[low : low + BLOCK]
-        seen = np.arange(long[0])[:, None] < long
-        found = np.where(seen, symbols[np.where(seen, here + np.arange(long[0])[:, None], here)], 0)
-        shown = np.where(seen[:, :, None], chain.emit[found], 1.0)
-        ahead, scale = np.empty_like(shown), np.empty(found.shape)
-        for t in range(long[0]):
-            now = shown[t] * (ahead[t - 1] @ chain.step if t else chain.first)
-            scale[t] = now.sum(axis=1)
-            ahead[t] = now / scale[t][:, None]
-        behind = np.ones_like(shown[0])
-        for t in range(long[0] - 1, -1, -1):
-            # Past the end of a stretch nothing is seen, and the backward values stay at one.
-            share = np.where(seen[t][:, None], ahead[t] * behind, 0.0)
-            shown_t = shown[t] * behind / scale[t][:, None]
+        # Column by column, first all first tokens, then all second ones: longer stretches come first in each.
+        times = np.arange(long[0])[:, None]
+        seen = times < long
+        found = symbols[(here + times)[seen]]
+        ends = np.cumsum(seen.sum(axis=1)).tolist()
+        spans = list(zip([0, *ends[:-1]], ends, strict=True))
+        shown = np.take(shares, found, axis=1)
+        ahead, scale = np.empty_like(shown), np.empty(len(found), kind)
+        for t, (a, b) in enumerate(spans):
+            before = spans[t - 1][0]
+            now = shown[:, a:b] * (forth @ ahead[:, before : before + b - a] if t else chain.first[:, None])
+            scale[a:b] = now.sum(axis=0)
+            np.divide(now, scale[a:b], out=ahead[:, a:b])
+        likelihood += float(np.log10(scale).sum(dtype=np.float64))
+        shown /= scale
+        behind = np.ones((states, spans[-1][1] - spans[-1][0]), kind)
+        for t in range(len(spans) - 1, -1, -1):
+            a, b = spans[t]
+            ahead_t = ahead[:, a:b]
             if t:
-                step += ahead[t - 1][seen[t]].T @ shown_t[seen[t]]
-            ahead[t] = share
-            behind = np.where(seen[t][:, None], shown_t @ chain.step.T, 1.0)
-        first += ahead[0].sum(axis=0)
-        flat = found.ravel()
+                before = spans[t - 1][0]
+                weight = shown[:, a:b] * behind
+                step += ahead[:, before : before + b - a] @ weight.T
+            ahead_t *= behind
+            if t:  # nothing follows the last token of a stretch, so its backward values are one
+                behind = np.ones((states, a - before), kind)
+                np.matmul(chain.step, weight, out=behind[:, : b - a])
+        first += ahead[:, : spans[0][1]].sum(axis=1, dtype=np.float64)
         for state in range(states):
-            emit[:, state] += np.bincount(flat, ahead[:, :, state].ravel(), len(emit))
-    return np.concatenate([first, (step * chain.step).ravel(), emit.ravel()])
+            emit[:, state] += np.bincount(found, ahead[state], len(emit))
+    return np.concatenate([first, (step * chain.step).ravel(), emit.ravel()]), likelihood
 
 
 def improved(counts: np.ndarray, weights: np.ndarray, states: int, prior: float = 20.0) -> Chain:

@@ -4,7 +4,7 @@ The latent states emit word classes: words share ``CLASSES`` hash classes, and w
 word has the share that its corpus count gives it, so every word has a probability of its own while
 the model keeps a fixed size. Texts are held as chunks of word numbers with a small dictionary each.
 Only dictionaries are shuffled to count words, never single tokens: a word has one row per chunk.
-Baum-Welch counts are summed over all partitions in each round.
+Baum-Welch counts are summed over all partitions in each round, until the likelihood stops rising.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ STATES = 8
 CLASS_BITS = 12
 CLASSES = 1 << CLASS_BITS
 CHUNK_BYTES = 8_000_000
-#: Rounds over the whole corpus, after ``WARM_ROUNDS`` over at most ``WARM_TOKENS`` tokens to start from.
-ROUNDS, WARM_ROUNDS, WARM_TOKENS = 3, 25, 300_000
+#: Training ends when a round raises the log10 likelihood by less than this for each token.
+LEAST_GAIN = 1e-4
 FOLDS, HELD_OUT = 7, 2
 #: The token after the last word; a line feed can be no word.
 END = np.uint64(xxhash.xxh64_intdigest(b"\n")).astype(np.int64)
@@ -74,32 +74,30 @@ def training(row: pa.RecordBatch, at: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(chunks: DataFrame, weights: np.ndarray) -> Chain:
-    """States trained by Baum-Welch rounds over all chunks."""
-    chain = start(weights, STATES)
+    """States trained by Baum-Welch rounds over all chunks until the likelihood stops rising."""
+    chain, reached = start(weights, STATES), -np.inf
     rows = chunks.select("words", "held", "lengths", "tokens")
-    for batch in rows.limit(1).toArrow().to_batches():  # one chunk, bounded by its size
-        symbols, lengths = training(batch, 0)
-        few = max(1, int(np.searchsorted(np.cumsum(lengths), WARM_TOKENS)))
-        symbols, lengths = symbols[: lengths[:few].sum()], lengths[:few]
-        for _ in range(WARM_ROUNDS if len(lengths) else 0):
-            chain = improved(expected(chain, symbols, lengths), weights, STATES)
-    for _ in range(ROUNDS):
+    while True:
         shared = chunks.sparkSession.sparkContext.broadcast(chain.flat())
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            now, total = unflat(shared.value, STATES), np.zeros(len(shared.value))
+            # The last two places hold the log10 likelihood and the tokens.
+            now, total = unflat(shared.value.astype(np.float32), STATES), np.zeros(len(shared.value) + 2)
             for batch in batches:
                 for at in range(batch.num_rows):
                     symbols, lengths = training(batch, at)
                     if len(lengths):
-                        total += expected(now, symbols, lengths)
+                        counts, likelihood = expected(now, symbols, lengths)
+                        total += np.concatenate([counts, [likelihood, len(symbols)]])
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "n"])
 
         sums = rows.mapInArrow(run, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-        counts = np.zeros(len(shared.value))
+        counts = np.zeros(len(shared.value) + 2)
         counts[sums["place"]] = sums["n"]
-        chain = improved(counts, weights, STATES)
-    return chain
+        chain, now = improved(counts[:-2], weights, STATES), counts[-2] / max(1.0, counts[-1])
+        if now - reached < LEAST_GAIN:
+            return chain
+        reached = now
 
 
 def score_texts(docs: DataFrame) -> DataFrame:

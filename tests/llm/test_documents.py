@@ -210,3 +210,10 @@ def test_scores(docs, texts, empty):
         assert (got["held_out"], got["n_tokens"], got["n_known"], got["train_tokens"]) == (held[i], len(words), sum(w in counts for w in words), total)
         assert got["base_score"] == pytest.approx(base) and got["score"] < 0
     assert scoring.score_texts(empty).count() == 0
+
+
+def test_training_does_not_depend_on_the_first_chunk(spark):
+    parts = [spark.createDataFrame([(i, f"{a} {b} " * 40) for i in range(20)], "doc_id long, text string").coalesce(1) for a, b in (("red", "blue"), ("one", "two"))]
+    one, two = map(scoring.encode, parts)
+    weights = np.full(scoring.CLASSES + 1, 1 / (scoring.CLASSES + 1))
+    assert np.allclose(scoring.train(one.unionByName(two), weights).flat(), scoring.train(two.unionByName(one), weights).flat())

@@ -28,7 +28,8 @@ def test_markov_counts_and_likelihoods_match_enumeration():
         total += counts / whole
         logs.append(np.log10(whole))
     symbols, lengths = np.concatenate(sequences), np.array([len(s) for s in sequences])
-    assert np.allclose(markov.expected(chain, symbols, lengths), total)
+    counts, likelihood = markov.expected(chain, symbols, lengths)
+    assert np.allclose(counts, total) and np.isclose(likelihood, sum(logs))
     assert np.allclose(markov.likelihoods(chain, symbols, lengths), logs)
 
 
