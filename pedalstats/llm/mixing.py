@@ -47,7 +47,9 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats
     filled = F.coalesce(F.sum(F.col("source_size") * float(repeats)).over(by_limit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     open_weight = F.sum("weight").over(by_limit.rowsBetween(0, Window.unboundedFollowing))
     levels = limits.withColumn("level", (F.sum("source_size").over(everything) - filled) / open_weight)
-    level = F.min_by(F.when(F.col("level") <= F.col("full_at"), F.col("level")), F.when(F.col("level") <= F.col("full_at"), F.col("full_at"))).over(everything)
+    # Sources can be full at the same level; the first of them counts, as later ones leave it out.
+    fits = F.col("level") <= F.col("full_at")
+    level = F.min_by(F.when(fits, F.col("level")), F.when(fits, F.struct("full_at", "source_no"))).over(everything)
     return levels.withColumn(
         "target", F.least(F.col("weight") * F.coalesce(level, F.lit(0.0)), F.lit(float(repeats)) * F.col("source_size"))
     ).select("source", "source_no", F.col("source_size").cast("long"), "target")

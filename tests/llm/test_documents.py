@@ -196,6 +196,12 @@ def test_mix(docs, empty):
     assert mixing.mix_counts(empty).count() == 0
 
 
+def test_targets_of_equal_sources_add_up(spark):
+    sized = spark.createDataFrame([(x, 100) for x in "abcd"], "source string, size long")
+    targets = {r["source"]: r["target"] for r in mixing.source_targets(sized).collect()}
+    assert targets == pytest.approx({x: 400 * w / 13 for x, w in zip("abcd", (5, 2, 1, 5), strict=True)})
+
+
 def test_scores(docs, texts, empty):
     import zlib
 
