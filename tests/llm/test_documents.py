@@ -58,6 +58,16 @@ def test_quality_counts(docs, texts, empty):
     assert quality.good_documents(empty).count() == 0
 
 
+def test_quality_band_tells_tables_from_two_languages(spark):
+    pick = random.Random(4)  # made-up words of two languages
+    words = {x: ["".join(pick.choices(letters, k=pick.randint(3, 8))) for _ in range(60)] for x, letters in (("en", "abcdefgh"), ("fr", "mnopqrst"))}
+    prose = lambda x, n=150: pick.choices(words[x], k=n)
+    rows = [(i, " ".join(prose(x)), x) for i, x in enumerate(["en", "fr"] * 150)]
+    rows += [(1000 + i, " | ".join(" ".join(prose("en", 2)) for _ in range(75)), "en") for i in range(10)] + [(2000, " ".join(prose("en", 75) + prose("fr", 75)), "en")]
+    kept = {r["doc_id"] for r in quality.good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert 2000 in kept and not any(1000 + i in kept for i in range(10)) and len(kept) > 295
+
+
 def test_simhash_groups(docs, texts, empty):
     def fingerprint(text):
         words = WORD.findall(lower(text or ""))
