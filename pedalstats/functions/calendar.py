@@ -61,3 +61,26 @@ def weekend_flag(ts: Column | str) -> Column:
 def days_in_year(year: Column | str) -> Column:
     """365 or 366."""
     return F.dayofyear(F.make_date(_col(year), F.lit(12), F.lit(31)))
+
+
+def easter_sunday(year: Column | str) -> Column:
+    """Easter Sunday of the Gregorian calendar, from the moon's cycle of 19 years and its corrections per century."""
+    y = _col(year)
+    century = F.floor(y / 100)
+    # Days from 21 March to the full moon; two rare values move one day down.
+    moon = F.pmod(19 * F.pmod(y, F.lit(19)) + century - F.floor(century / 4) - F.floor((8 * century + 13) / 25) + 15, F.lit(30))
+    moon = moon - F.when((moon == 29) | ((moon == 28) & (F.pmod(y, F.lit(19)) > 10)), F.lit(1)).otherwise(F.lit(0))
+    full_moon = F.date_add(F.make_date(y, F.lit(3), F.lit(21)), moon.cast("int"))
+    return F.date_add(full_moon, 7 - F.pmod(F.weekday(full_moon) + 1, F.lit(7)))
+
+
+# Public holidays on a fixed date, as month and day, and those counted in days from Easter Sunday.
+FIXED_HOLIDAYS = ((1, 1), (5, 1), (5, 8), (7, 14), (8, 15), (11, 1), (11, 11), (12, 25))
+EASTER_HOLIDAYS = (1, 39, 50)
+
+
+def is_public_holiday(day: Column | str) -> Column:
+    """True on French public holidays."""
+    day = _col(day)
+    fixed = (F.month(day) * 100 + F.dayofmonth(day)).isin(*[100 * m + d for m, d in FIXED_HOLIDAYS])
+    return fixed | F.datediff(day, easter_sunday(F.year(day))).isin(*EASTER_HOLIDAYS)

@@ -129,6 +129,23 @@ def clean_counts(raw: DataFrame, centroids: Centroids, funnel: Observation | Non
     return with_zone(typed_readings(raw, funnel), centroids).select(*CLEAN_COLUMNS)
 
 
+def local_readings(raw: DataFrame, time_zone: str = "Europe/Paris") -> DataFrame:
+    """The readings of ``typed_readings`` with ``local_ts``, the line's time on the city's clock.
+
+    ``local_ts`` is NULL for text without offset in the hour that the autumn clock change repeats.
+    """
+    # The local time is a generator output, so a filter on it does not parse it again.
+    return parse_and_keep(without_overlong(raw), is_clean_reading).select(
+        "sensor_id",
+        F.col("site_name").alias("site"),
+        F.col("_ts").alias("ts"),
+        F.explode(F.array(parse_ts_local("reading_time", time_zone))).alias("local_ts"),
+        F.col("_passages").alias("passages"),
+        F.col("_lat").alias("lat"),
+        F.col("_lon").alias("lon"),
+    )
+
+
 def _passing_counts() -> list[F.Column]:
     """Counts of all lines and of those that pass each successive rule, over the typed fields."""
     flags = rule_flags()
@@ -289,6 +306,20 @@ SELECT points.sensor_id, points.site, points.ts, points.passages, points.lat, po
 FROM points JOIN zoned ON points.lat = zoned.lat AND points.lon = zoned.lon
 """
 
+# The same readings with the line's time on the clock of Europe/Paris.
+LOCAL_READINGS_SQL = f"""
+SELECT sensor_id, site_name AS site, _ts AS ts, _passages AS passages, _lat AS lat, _lon AS lon,
+  (_ts AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Paris' AS _converted,
+  _wall AT TIME ZONE 'Europe/Paris' AS _instant,
+  CASE WHEN _zone <> '' THEN _converted
+       WHEN (_instant + INTERVAL 1 HOUR) AT TIME ZONE 'Europe/Paris' = _wall
+         OR (_instant - INTERVAL 1 HOUR) AT TIME ZONE 'Europe/Paris' = _wall THEN NULL
+       WHEN _instant AT TIME ZONE 'Europe/Paris' <> _wall THEN date_trunc('hour', _wall) + INTERVAL 1 HOUR
+       ELSE _wall END AS local_ts
+FROM ({TYPED_COUNT_ROWS_SQL})
+WHERE extra_fields IS NULL AND _ts IS NOT NULL AND _passages >= 0 AND _lat IS NOT NULL AND _lon IS NOT NULL
+"""
+
 FILTER_FUNNEL_SQL = f"""
 WITH typed AS ({TYPED_COUNT_ROWS_SQL}),
 flags AS (

@@ -52,18 +52,62 @@ def table_shape(count_rows: DataFrame) -> DataFrame:
     )
 
 
+def _magnitude_range(value: F.Column) -> F.Column:
+    """Number of the range that holds ``value``; ranges are in value order, under 11,000 in all.
+
+    Ranges are one wide up to 4,096 on either side of zero and double in width beyond.
+    """
+    size = F.abs(value)
+    beyond = F.when(size < 1e300, F.floor(F.log2(size))).otherwise(F.lit(1200))
+    return F.when(size < 4096, F.floor(value)).when(value > 0, beyond + 4096).otherwise(-beyond - 4096).cast("long")
+
+
+def _count_ranges(values: DataFrame, number: F.Column) -> list:
+    """Count, sum, least and greatest value per range, in order of the ranges' numbers."""
+    counted = values.groupBy(number.alias("number")).agg(
+        F.count("v").alias("n"), F.sum("v").alias("total"), F.min("v").alias("low"), F.max("v").alias("high")
+    )
+    return sorted(counted.collect(), key=lambda r: r["number"])
+
+
+def _value_at(values: DataFrame, ranges: list, place: int, parts: int = 4096) -> float:
+    """The value at ``place`` (from 0) in ascending order, given the counts of ranges that cover all values.
+
+    Only the values of the range that holds the place are looked at again, in equal parts, until
+    one part holds a single value.
+    """
+    while True:
+        for r in ranges:
+            if place < r["n"]:
+                break
+            place -= r["n"]
+        low, high = r["low"], r["high"]
+        if low == high or place == 0:
+            return low
+        if place == r["n"] - 1:
+            return high
+        part = F.floor((F.col("v") - F.lit(low)) / F.lit(high - low) * parts)
+        ranges = _count_ranges(values.where(F.col("v").between(low, high)), part)
+
+
 def measure_summary(history: DataFrame) -> DataFrame:
-    """Sum, mean, exact median, max and min of the counts read as numbers (junk ignored)."""
+    """Sum, mean, exact median, max and min of the counts read as numbers (junk ignored).
+
+    The median is found by counting: one pass counts the values per range, and only the range that
+    holds the middle is read again. No task holds all values.
+    """
     value = parse_number("hourly_count", allow_exponent=True)
-    values = history.select(value.alias("v")).where(F.col("v").isNotNull())
-    return values.agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.coalesce(F.sum("v"), F.lit(0.0)).alias("total"),
-        F.avg("v").alias("mean"),
-        F.median("v").alias("median"),
-        F.max("v").alias("max"),
-        F.min("v").alias("min"),
-    )
+    values = history.select(F.explode(F.array(value)).alias("v")).where(F.col("v").isNotNull())
+    ranges = _count_ranges(values, _magnitude_range(F.col("v")))
+    n = sum(r["n"] for r in ranges)
+    row = (0, 0.0, None, None, None, None)
+    if n:
+        total = math.fsum(r["total"] for r in ranges)
+        lower = _value_at(values, ranges, (n - 1) // 2)
+        upper = lower if n % 2 else _value_at(values, ranges, n // 2)
+        row = (n, total, total / n, (lower + upper) / 2, ranges[-1]["high"], ranges[0]["low"])
+    schema = "n_values long, total double, mean double, median double, max double, min double"
+    return history.sparkSession.createDataFrame([row], schema)
 
 
 def distinct_counts(history: DataFrame) -> DataFrame:
@@ -97,15 +141,19 @@ def year_coverage(history: DataFrame) -> DataFrame:
     )
 
 
-def _uniform_key(df: DataFrame, seed: int) -> F.Column:
+def _uniform_key(df: DataFrame, seed: int, place: list[str] | None) -> F.Column:
     """A number in [0, 1) from the row's place in the table, its content and the seed; copies differ."""
-    mantissa = F.xxhash64(F.lit(seed), F.monotonically_increasing_id(), *[F.col(c) for c in df.columns]).bitwiseAND(F.lit((1 << 53) - 1))
+    own = [] if place else [F.monotonically_increasing_id()]
+    mantissa = F.xxhash64(F.lit(seed), *own, *[F.col(c) for c in df.columns]).bitwiseAND(F.lit((1 << 53) - 1))
     return mantissa.cast("double") / F.lit(float(1 << 53))
 
 
-def sample_rows(df: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
+def sample_rows(df: DataFrame, n: int = 10_000, seed: int = 42, place: list[str] | None = None) -> DataFrame:
     """Exactly min(n, rows) rows drawn without replacement, repeatable for a seed.
 
+    ``place`` names columns that tell copies of a row apart (``tables.with_row_place``): the draw then
+    depends on the table alone, not on cores or partitions. Without it, the same partitions give the same rows.
+
     Every row gets a uniform key of its own, so copies of a line are drawn one by one. A Bernoulli
     cut just above n / rows keeps a little more than n candidates in a
     distributed pass; only those candidates are ordered to take exactly n.
@@ -113,7 +161,7 @@ def sample_rows(df: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
     total = df.count()
     if total <= n:
         return df
-    keyed = df.withColumn("_key", _uniform_key(df, seed))
+    keyed = df.withColumn("_key", _uniform_key(df, seed, place))
     # Margin of several standard deviations so one pass almost always suffices.
     fraction = min(1.0, (n + 8.0 * math.sqrt(n) + 100.0) / total)
     while True:
@@ -124,11 +172,6 @@ def sample_rows(df: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
     return candidates.orderBy("_key", *df.columns).limit(n).drop("_key")
 
 
-def year_coverage_sample(history: DataFrame, n: int = 100_000, seed: int = 42) -> DataFrame:
-    """year_coverage estimated on an exact-size uniform sample of the raw rows."""
-    return year_coverage(sample_rows(history, n, seed))
-
-
 def time_span(clean: DataFrame) -> DataFrame:
     """Earliest and latest reading time and the whole 24-hour periods between them."""
     return clean.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).select(

@@ -14,7 +14,9 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstats.operators import cleaning, patterns, quality, regression, spatial, trends, weather
+from pedalstats.operators import (
+    cleaning, gaps, nearest_weather, patterns, profiles, quality, regression, shifts, spatial, trends, usual, weather, weather_effect,
+)
 from pedalstats.sources import history as hist
 from pedalstats.sources import store, tables
 from pedalstats.sources import zones as districts
@@ -36,6 +38,14 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.consolidate_history(tables.count_rows(spark, data_dir), tables.source_files(spark, data_dir))
 
 
+def _sampled_history(spark: SparkSession, data_dir: str, n: int, seed: int = 42) -> DataFrame:
+    """A sample of the history; it is drawn from the lines, before they are spread over the cores."""
+    lines = hist.kept_rows(tables.with_row_place(tables.read_table(spark, data_dir, tables.COUNT_ROWS)))
+    return hist.consolidate_history(
+        quality.sample_rows(lines, n, seed, place=["_file", "_row"]), tables.source_files(spark, data_dir)
+    )
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_counts(tables.count_rows(spark, data_dir), _centroids(spark, data_dir))
 
@@ -151,8 +161,11 @@ def clean_site_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current reading per counter and time, from count lines read as a stream."""
-    run = store.new_run_dir(spark, "current_readings")
+    """One current reading per counter and time, from count lines read as a stream.
+
+    The stored readings belong to ``data_dir``: a later run goes on after the files already added.
+    """
+    run = f"{store.shared_work_dir(spark)}/current/{store.fingerprint(data_dir.rstrip('/'))}"
     # A stream takes a folder or a pattern; the braces make a pattern of a table that is a single file.
     lines = tables.table_path(data_dir, f"{{{tables.COUNT_ROWS}}}")
     current.add_new_lines(spark, lines, f"{run}/readings", f"{run}/progress").awaitTermination()
@@ -199,7 +212,7 @@ def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_coverage_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.year_coverage_sample(_history(spark, data_dir), n=100_000, seed=42)
+    return quality.year_coverage(_sampled_history(spark, data_dir, n=100_000))
 
 
 def time_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +232,7 @@ def top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.sample_rows(_history(spark, data_dir), n=10_000, seed=42)
+    return _sampled_history(spark, data_dir, n=10_000)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,6 +394,43 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.hourly_profile(_clean(spark, data_dir), TIME_ZONE)
 
 
+# ---------------------------------------------------------------- single counters
+
+
+def _local_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.local_readings(tables.count_rows(spark, data_dir), TIME_ZONE)
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a counter's traffic was far from usual, beside the whole network's departure."""
+    return usual.unusual_days(usual.usual_levels(_local_readings(spark, data_dir)))
+
+
+def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic on each public holiday against the usual level of the same hours."""
+    return usual.holiday_effect(usual.usual_levels(_local_readings(spark, data_dir)))
+
+
+def counter_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of weeks at one level per counter, with the jump between them."""
+    return shifts.counter_level_shifts(_local_readings(spark, data_dir))
+
+
+def counter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counters in four groups by the shape of their week."""
+    run = store.new_run_dir(spark, "counter_groups")
+    return profiles.counter_groups(store.store(profiles.weekly_profiles(_local_readings(spark, data_dir)), run, "profiles"))
+
+
+def filled_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates for the hours that counters missed; totals with and without them are stored."""
+    run = store.new_run_dir(spark, "filled_hours")
+    clean = cleaning.typed_readings(tables.count_rows(spark, data_dir))
+    hours = store.store(gaps.estimated_hours(clean), run, "hours")
+    store.store(gaps.filled_totals(hours), run, "totals")
+    return gaps.filled_hours(hours)
+
+
 # ---------------------------------------------------------------- spatial
 
 
@@ -494,6 +544,15 @@ def counts_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.counts_with_weather(_clean(spark, data_dir), _stored_hourly(spark, data_dir, run))
 
 
+def counts_with_nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean reading with the weather of its local hour from the nearest place that has it."""
+    run = store.new_run_dir(spark, "counts_with_nearest_weather")
+    readings = cleaning.with_zone(_local_readings(spark, data_dir), _centroids(spark, data_dir))
+    return nearest_weather.with_nearest_weather(readings, _stored_hourly(spark, data_dir, run)).select(
+        "sensor_id", "site", "ts", "local_ts", "passages", "zone", *weather.JOINED_NAMES.values(), "distance"
+    )
+
+
 def weather_response_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic relative to its usual level by temperature and rain band."""
     return weather.weather_response_bands(counts_with_weather(spark, data_dir))
@@ -550,6 +609,15 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.residual_histogram(regression.ols_residuals(design, fit), bins=100)
 
 
+def weather_effect_all_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of weather over all counters, each with its own level; the fit statistics are stored."""
+    run = store.new_run_dir(spark, "weather_effect_all_counters")
+    products = store.store(weather_effect.sensor_products(counts_with_nearest_weather(spark, data_dir)), run, "sensor_products")
+    effects, stats = weather_effect.weather_effect(products)
+    store.store(stats, run, "fit_stats")
+    return effects
+
+
 # ---------------------------------------------------------------- studies
 
 

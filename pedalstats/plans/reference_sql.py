@@ -6,7 +6,7 @@ samples, the least-squares fit, stored-output jobs) have no entry; they are
 checked by the unit tests instead.
 """
 
-from pedalstats.operators import cleaning, patterns, quality, regression, spatial, trends, weather
+from pedalstats.operators import cleaning, nearest_weather, patterns, quality, regression, spatial, trends, usual, weather
 from pedalstats.sources import history
 from pedalstats.streaming import current
 
@@ -56,6 +56,9 @@ REFERENCE_SQL: dict[str, str] = {
     "hourly_profile": patterns.HOURLY_PROFILE_SQL,
     "repeated_readings": quality.REPEATED_READINGS_SQL,
     "sensor_renames": quality.SENSOR_RENAMES_SQL,
+    "unusual_days": usual.UNUSUAL_DAYS_SQL,
+    "holiday_effect": usual.HOLIDAY_EFFECT_SQL,
+    "counts_with_nearest_weather": nearest_weather.COUNTS_WITH_NEAREST_WEATHER_SQL,
     "nearest_zone": spatial.NEAREST_ZONE_SQL,
     "sensor_positions": spatial.SENSOR_POSITIONS_SQL,
     "farthest_sensor_per_zone": spatial.FARTHEST_SENSOR_PER_ZONE_SQL,

@@ -8,6 +8,7 @@ scan (``PushedFilters`` / ``ReadSchema``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COUNT_ROWS = "count_rows"
 SOURCE_FILES = "source_files"
@@ -36,6 +37,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def with_row_place(scan: DataFrame) -> DataFrame:
+    """Adds ``_file`` and ``_row``: the file's name and the row's number in it, however the scan is split."""
+    return scan.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw count lines, spread over the cores: every line is parsed by regexes."""
     return spread_scan(read_table(spark, data_dir, COUNT_ROWS))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import small_city
+from pedalstats.plans import jobs
+from pedalstats.streaming import current
 from pedalstats.streaming.current import add_new_lines, current_readings
 from pedalstats.streaming.incremental import COUNT_ROWS_SCHEMA
 
@@ -28,3 +31,14 @@ def test_latest_file_wins_after_restart_and_repeats(spark, tmp_path):
         ("1", dt.datetime(2021, 1, 1, 0), "A", 5.0, "new.csv"),
         ("1", dt.datetime(2021, 1, 1, 1), "A", 7.0, "old.csv"),
     ]
+
+
+def test_job_goes_on_after_the_files_it_has_added(spark, tmp_path, monkeypatch):
+    """Made-up lines arrive in a second file; the second run reads that file alone."""
+    city = small_city.write(spark, tmp_path, [_line("1", "A", "5", 0, "2018-a.csv")], [])
+    assert jobs.current_readings(spark, city).count() == 1
+    seen, best = [], current.best_per_file
+    monkeypatch.setattr(current, "best_per_file", lambda lines: seen.append(lines.count()) or best(lines))
+    more = [_line("1", "A", "5", 1, "2018-a.csv"), _line("2", "B", "7", 0, "2018-a.csv")]
+    spark.createDataFrame(more, COUNT_ROWS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{city}/count_rows.parquet")
+    assert jobs.current_readings(spark, city).count() == 3 and seen == [2]

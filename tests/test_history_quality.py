@@ -119,7 +119,7 @@ def test_year_coverage_sample_is_close(spark):
     data_dir = f"{data_root()}/sf0.01"
     hist = jobs._history(spark, data_dir)
     exact = {r["year"]: r for r in quality.year_coverage(hist).collect()}
-    sampled = {r["year"]: r for r in quality.year_coverage_sample(hist, n=5000, seed=1).collect()}
+    sampled = {r["year"]: r for r in quality.year_coverage(quality.sample_rows(hist, n=5000, seed=1)).collect()}
     for year, row in exact.items():
         if row["pct"] >= 1.0:
             assert abs(sampled[year]["pct"] - row["pct"]) <= 1.5
@@ -200,3 +200,34 @@ def test_sample_draws_copies_one_by_one(spark):
     drawn = sample_rows(rows, 1_000).groupBy((F.col("line") == "copy").alias("copy")).count().collect()
     counts = {r["copy"]: r["count"] for r in drawn}
     assert sum(counts.values()) == 1_000 and 400 < counts[True] < 600
+
+
+def test_sample_does_not_depend_on_partitions(spark, tmp_path):
+    """The same table, read as one and as many partitions, gives the same sample; copies count one by one."""
+    from pedalstats.sources import tables
+
+    rows = spark.range(20_000).select((F.col("id") % 500).cast("string").alias("line"))
+    rows.coalesce(1).write.option("parquet.block.size", 4096).option("parquet.page.size", 1024).parquet(str(tmp_path / "t"))
+    drawn = []
+    for size in ("128m", "2k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        scan = tables.with_row_place(spark.read.parquet(str(tmp_path / "t")))
+        drawn.append((scan.rdd.getNumPartitions(), sorted(tuple(r) for r in quality.sample_rows(scan, 700, 5, ["_file", "_row"]).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert drawn[0][0] < drawn[1][0] and drawn[0][1] == drawn[1][1] and len(drawn[0][1]) == 700
+
+
+def test_exact_median(spark):
+    """Medians of made-up numbers over many magnitudes equal those of a sorted list."""
+    import random
+    import statistics
+
+    draw = random.Random(4)
+    for size in (1, 2, 7, 500, 501):
+        values = [draw.choice([draw.uniform(-5, 5), draw.uniform(0, 1e7), float(draw.randrange(9000)), -1e200 * draw.random()]) for _ in range(size)]
+        lines = spark.createDataFrame([(repr(v),) for v in [*values, "x"]], "hourly_count string")
+        got = quality.measure_summary(lines).first()
+        assert (got["n_values"], got["median"], got["max"], got["min"]) == (size, statistics.median(values), max(values), min(values))
+    assert tuple(quality.measure_summary(lines.limit(0)).first()) == (0, 0.0, None, None, None, None)
