@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -93,27 +94,44 @@ def _parts(text: str, size: int = PART) -> Iterator[str]:
     yield text[start:]
 
 
+class KnownPieces(dict):
+    """Numbers of the pieces met so far; a new one is encoded when it is asked for."""
+
+    def __init__(self, pairs: BytePairs):
+        self.pairs, self.tokens, self.ends = pairs, array("i"), array("q", [0])
+
+    def __missing__(self, piece: str) -> int:
+        self.tokens.extend(self.pairs.encode(piece))
+        self.ends.append(len(self.tokens))
+        self[piece] = len(self.ends) - 2
+        return self[piece]
+
+    def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all texts, given as lists of pieces, and where each text's tokens begin and the last end."""
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
+        ends = np.array(self.ends)
+        begins, sizes = ends[numbers], np.diff(ends)[numbers]
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.arange(after[-1]) + np.repeat(begins - after[:-1], sizes)
+        return np.array(self.tokens, dtype=np.int32)[places], after[np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)]
+
+
 def _encode(ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, split = BytePairs(ranks.value), regex.compile(PATTERN).findall
-        number: dict[str, int] = {}
-        ids: list[np.ndarray] = []
+        known = KnownPieces(pairs)
         for batch in pieces(batches, size=PART):
-            rows = []
-            for text in batch["text"]:
-                found = []
-                for part in _parts(text.as_py() or ""):
-                    words = split(part)
-                    if len(number) > KNOWN_PIECES:
-                        number, ids = {}, []
-                    for word in set(words) - number.keys():
-                        number[word] = len(ids)
-                        ids.append(np.array(pairs.encode(word), dtype=np.int32))
-                    found.append(np.fromiter(chain.from_iterable(map(ids.__getitem__, map(number.__getitem__, words))), np.int32))
-                rows.append(np.concatenate(found))
-            offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-            tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))
-            yield pa.RecordBatch.from_arrays([batch["row"], tokens], ["row", "tokens"])
+            if len(known) > KNOWN_PIECES:
+                known = KnownPieces(pairs)
+            texts = (text.as_py() or "" for text in batch["text"])
+            if batch.num_rows == 1:  # perhaps a very long text
+                parts = [known.encode([split(part)])[0] for text in texts for part in _parts(text)]
+                tokens = np.concatenate(parts)
+                offsets = np.array([0, len(tokens)])
+            else:
+                tokens, offsets = known.encode([split(text) for text in texts])
+            lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens))
+            yield pa.RecordBatch.from_arrays([batch["row"], lists], ["row", "tokens"])
 
     return run
 
