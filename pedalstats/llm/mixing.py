@@ -1,10 +1,12 @@
 """Mixing sources to target weights over blocks of fixed length.
 
 The words of each source form one long stream, cut into blocks of ``BLOCK_WORDS``. A source takes
-as many slots as its target needs. Every slot draws its output shard, so a source's counts over the
-shards are multinomial while its total stays on target. Slot numbers pass through a pseudorandom
+as many slots as its target needs: whole passes over the source first, then single blocks, the last one
+only as far as the target reaches. Every slot draws its output shard, so a source's counts over the
+shards are multinomial while its total is its target. Slot numbers pass through a pseudorandom
 permutation of the source's block numbers, one for each pass over the source: no block comes a
-second time before all have come once. Blocks and slots are joined by block number.
+second time before all have come once. A shorter block at the end of a source closes each whole pass.
+Blocks and slots are joined by block number.
 """
 
 from __future__ import annotations
@@ -56,24 +58,35 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats
 
 
 def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """The slots of the mix: ``source_no``, ``block``, ``pass`` (0 for the first over the source), ``shard``."""
-    blocks = F.ceil(F.col("source_size") / F.lit(block_words))
-    slots = F.round(F.col("target") / F.lit(block_words)).cast("long")
-    counted = targets.withColumns({"blocks": blocks, "slots": slots}).where("slots > 0")
+    """The slots of the mix: ``source_no``, ``block``, ``pass`` (0 for the first over the source), ``shard``
+    and ``words``, how many words of the block the slot takes at most."""
+    wanted, size = F.round("target").cast("long"), F.col("source_size")
+    counted = targets.where("source_size > 0").withColumns(
+        {
+            "full": F.floor(size / block_words),
+            "blocks": F.ceil(size / block_words),
+            "passes": F.floor(wanted / size),
+            "rest": wanted % size,
+        }
+    )
+    slots = F.col("passes") * F.col("blocks") + F.ceil(F.col("rest") / block_words)
+    counted = counted.withColumn("slots", slots).where("slots > 0")
     # Slots unfold in two steps, so that the largest source is spread over tasks between them.
     step = 4096
+    kept = ["source_no", "full", "blocks", "passes", "rest"]
     runs = counted.select(
-        "source_no", "blocks", "slots", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / step))).alias("run")
+        *kept, "slots", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / step))).alias("run")
     ).repartition("source_no", "run")
     last = F.least(F.col("slots"), (F.col("run") + 1) * step) - 1
-    unfolded = runs.select("source_no", "blocks", F.explode(F.sequence(F.col("run") * step, last)).alias("slot"))
-    turn = F.floor(F.col("slot") / F.col("blocks"))
+    unfolded = runs.select(*kept, F.explode(F.sequence(F.col("run") * step, last)).alias("slot"))
+    turn, at = F.floor(F.col("slot") / F.col("blocks")), F.pmod("slot", "blocks")
     key = F.xxhash64("source_no", turn, F.lit(seed))
     return unfolded.select(
         "source_no",
-        permute(F.pmod("slot", "blocks"), F.col("blocks"), key).alias("block"),
+        F.when(at < F.col("full"), permute(at, F.greatest("full", F.lit(1)), key)).otherwise(F.col("full")).alias("block"),
         turn.alias("pass"),
         F.pmod(F.xxhash64("slot", "source_no", F.lit(seed + 1)), F.lit(shards)).cast("int").alias("shard"),
+        F.when(turn < F.col("passes"), F.lit(block_words)).otherwise(F.least(F.lit(block_words), F.col("rest") - at * block_words)).alias("words"),
     )
 
 
@@ -89,9 +102,10 @@ def _taken_blocks(placed: DataFrame, slots: DataFrame, block_words: int) -> Data
     last = F.floor((F.col("offset") + F.col("size") - 1) / block_words)
     spans = placed.where("size > 0").select(*ROW, "offset", "size", F.explode(F.sequence(first, last)).alias("block"))
     low = F.greatest(F.col("block") * block_words - F.col("offset"), F.lit(0))
-    high = F.least((F.col("block") + 1) * block_words - F.col("offset"), F.col("size"))
+    high = F.least(F.col("block") * block_words + F.col("words") - F.col("offset"), F.col("size"))
     # Slots are as many as blocks, though Spark expects as few as sources: never broadcast them.
-    return spans.join(slots.hint("merge"), ["source_no", "block"]).select(*ROW, "pass", low.alias("low"), high.alias("high"))
+    joined = spans.join(slots.hint("merge"), ["source_no", "block"])
+    return joined.select(*ROW, "pass", "shard", low.alias("low"), high.alias("high")).where("low < high")
 
 
 def _text_key() -> list[Column]:
@@ -121,6 +135,18 @@ def mix_counts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     )
 
 
+def mix_shards(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS) -> DataFrame:
+    """What each output shard takes: ``shard``, ``source`` and the words of it, by the same draw as ``mix_counts``.
+
+    A shard that draws no block of a source has no row for it.
+    """
+    narrow = _stored_sizes(docs)
+    targets = source_targets(narrow)
+    taken = _taken_blocks(_placed(narrow, targets), draw_blocks(targets, block_words, shards), block_words)
+    sums = taken.groupBy("source_no", "shard").agg(F.sum(F.col("high") - F.col("low")).alias("words"))
+    return sums.join(targets.select("source_no", "source"), "source_no").select("shard", "source", "words")
+
+
 def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix itself, with the columns of ``docs``: one row for each document and pass that takes of it.
 
