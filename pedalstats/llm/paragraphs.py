@@ -1,14 +1,16 @@
 """Near-duplicate paragraphs across a corpus: MinHash banding, exact Jaccard similarity, components.
 
-A paragraph is a line with at least one shingle of ``SHINGLE`` words, so texts wrapped into short
-lines have paragraphs too. Equal paragraphs are one class, so copies cost one candidate. ``BANDS``
+A paragraph is a line of ``LEAST_WORDS`` words or more. Shorter lines join: a paragraph begins at each of
+them and takes the short lines after it until it has as many words, so a text wrapped into short lines
+has paragraphs too, wherever a repeated passage begins in it. A heading or a short phrase alone is no
+paragraph. Equal paragraphs are one class, so copies cost one candidate. ``BANDS``
 bands of ``ROWS`` minima find a pair at the similarity limit with probability above 0.9998. Classes
 that share a band are compared by their exact sets of word shingles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from pedalstats.sources.tables import read_table
 
 SHINGLE = 5
 SIMILAR = 0.8
+#: The fewest words of a paragraph. ``SHINGLE`` is the lowest value; then every line of five words counts.
+LEAST_WORDS = 20
 BANDS, ROWS = 12, 3
 #: Members of one band value compared at once, and rows that one task call holds.
 BLOCK, CALL = 2_000, 10_000
@@ -64,28 +68,47 @@ def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _find_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches):
-        rows, places, texts = lines_of(piece)
-        long = np.flatnonzero(np.diff(split_words(texts)[1]) >= SHINGLE)
-        if not len(long):
-            continue
-        words, starts = split_words(texts.take(pa.array(long)))
-        hashes, bounds = shingle_hashes(words, starts)
-        same = np.array([xxhash.xxh64_intdigest(hashes[a:b].tobytes()) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)], np.uint64)
-        bands = pa.ListArray.from_arrays(pa.array(np.arange(0, BANDS * len(long) + 1, BANDS, dtype=np.int32)), pa.array(signatures(hashes, bounds).view(np.int64).ravel()))
-        at = pa.array(rows[long])
-        yield pa.RecordBatch.from_arrays(
-            [piece["doc_id"].take(at), piece["key"].take(at), pa.array(places[long].astype(np.int32)), pa.array(np.diff(starts)), pa.array(same.view(np.int64)), bands],
-            ["doc_id", "key", "line", "n_words", "same", "bands"],
-        )
+def paragraph_spans(rows: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last line of every paragraph, from each line's text and number of words."""
+    after = np.cumsum(sizes)
+    long = sizes >= least
+    # A paragraph of short lines ends before the next long line and within its text.
+    stops = np.flatnonzero(np.append(long | (np.diff(rows, prepend=-1) != 0), True))
+    first = np.flatnonzero(sizes > 0)
+    last = np.searchsorted(after, after[first] - sizes[first] + least)
+    whole = long[first] | (last < stops[np.searchsorted(stops, first, side="right")])
+    return first[whole], np.where(long[first], first, last)[whole]
+
+
+def _find_lines(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            rows, places, texts = lines_of(piece)
+            words, begins = split_words(texts)
+            first, last = paragraph_spans(rows, np.diff(begins), least)
+            if not len(first):
+                continue
+            sizes = begins[last + 1] - begins[first]
+            starts = np.concatenate([[0], np.cumsum(sizes)])
+            words = words.take(pa.array(np.arange(starts[-1]) + np.repeat(begins[first] - starts[:-1], sizes)))
+            hashes, bounds = shingle_hashes(words, starts)
+            same = np.array([xxhash.xxh64_intdigest(hashes[a:b].tobytes()) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)], np.uint64)
+            bands = pa.ListArray.from_arrays(pa.array(np.arange(0, BANDS * len(first) + 1, BANDS, dtype=np.int32)), pa.array(signatures(hashes, bounds).view(np.int64).ravel()))
+            at = pa.array(rows[first])
+            columns = [pa.array(places[x].astype(np.int32)) for x in (first, last)]
+            yield pa.RecordBatch.from_arrays(
+                [piece["doc_id"].take(at), piece["key"].take(at), *columns, pa.array(sizes), pa.array(same.view(np.int64)), bands],
+                ["doc_id", "key", "line", "last_line", "n_words", "same", "bands"],
+            )
+
+    return run
 
 
 def _find_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingle sets of the wanted lines."""
     for piece in pieces(batches):
         wanted = piece["wanted"].to_pylist()
-        texts = [(w["same"], text.split("\n")[w["line"]]) for text, row in zip(piece["text"].to_pylist(), wanted, strict=True) for w in row]
+        texts = [(w["same"], "\n".join(text.split("\n")[w["line"] : w["last_line"] + 1])) for text, row in zip(piece["text"].to_pylist(), wanted, strict=True) for w in row]
         hashes, bounds = shingle_hashes(*split_words(pa.array([t for _, t in texts], pa.string())))
         sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in texts], pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["same", "shingles"])
@@ -139,32 +162,41 @@ def deal(members: DataFrame, block: int = BLOCK, call: int = CALL) -> DataFrame:
     return dealt.withColumn("call", F.pmod(F.xxhash64("band", "value", "low", "high"), F.lit(max(1, rows // call))))
 
 
-def repeated_paragraphs(docs: DataFrame) -> DataFrame:
+def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Every paragraph that has a near-duplicate, with its group and whether it should go.
 
-    Returns ``doc_id``, ``line`` (from 0), ``n_words``, ``group_doc_id`` and ``group_line`` (the first
+    ``least_words`` is the fewest words of a paragraph, ``SHINGLE`` or more. Paragraphs of short lines can
+    overlap: a line goes if a paragraph with it goes and none with it stays.
+
+    Returns ``doc_id``, ``line`` and ``last_line`` (from 0), ``n_words``, ``group_doc_id`` and ``group_line`` (the first
     paragraph of its group, which stays) and ``removed``. A null or empty text has no paragraphs.
     Repeated rows are copies of each other; of equal rows, each but the first goes. Null doc_ids are
     first in order.
     """
     folder = new_run_dir(docs.sparkSession, "paragraphs")
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    schema = "doc_id long, key long, line int, n_words long, same long, bands array<long>"
-    lines = store(keyed.mapInArrow(_find_lines, schema), folder, "lines")
-    classes = lines.groupBy("same").agg(F.min(F.struct("key", "line")).alias("example"), F.first("bands").alias("bands"))
+    schema = "doc_id long, key long, line int, last_line int, n_words long, same long, bands array<long>"
+    lines = store(keyed.mapInArrow(_find_lines(max(SHINGLE, least_words)), schema), folder, "lines")
+    classes = lines.groupBy("same").agg(F.min(F.struct("key", "line", "last_line")).alias("example"), F.first("bands").alias("bands"))
     banded = classes.select("same", "example", F.posexplode("bands").alias("band", "value"))
     members = store(banded.withColumn("n", F.count("*").over(Window.partitionBy("band", "value"))).where("n > 1"), folder, "members")
-    wanted = members.select("same", "example.*").distinct().groupBy("key").agg(F.collect_list(F.struct("same", "line")).alias("wanted"))
+    wanted = members.select("same", "example.*").distinct().groupBy("key").agg(F.collect_list(F.struct("same", "line", "last_line")).alias("wanted"))
     one_each = keyed.join(wanted.hint("merge"), "key")
     sets = store(one_each.select("text", "wanted").mapInArrow(_find_sets, "same long, shingles array<long>"), folder, "sets").dropDuplicates(["same"])
     called = deal(members).join(sets.hint("merge"), "same")
     links = called.groupBy("call").applyInArrow(_compare, "a long, b long")
     found = components(links).withColumnRenamed("node", "same")
     grouped = lines.drop("bands").join(found, "same", "left").withColumn("group", F.coalesce("component", "same"))
-    firsts = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "line", "key")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return grouped.join(firsts, "group").select(
-        "doc_id", "line", "n_words", F.col("first.doc_id").alias("group_doc_id"), F.col("first.line").alias("group_line"),
-        (F.struct("doc_id", "line", "key") != F.col("first")).alias("removed"),
+    several = grouped.join(grouped.groupBy("group").count().where("count > 1").drop("count"), "group")
+    # Paragraphs of a text that overlap are one place, so a group of them alone repeats nothing.
+    own = Window.partitionBy("group", "doc_id", "key").orderBy("line")
+    apart = F.col("line") > F.max("last_line").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(apart | (F.col("line") == F.lag("line").over(own)), F.lit(True)).cast("int")
+    placed = several.withColumn("begins", begins).withColumn("place", F.sum("begins").over(own.rowsBetween(Window.unboundedPreceding, 0)))
+    firsts = placed.groupBy("group").agg(F.min(F.struct("doc_id", "line", "key")).alias("first"), F.sum("begins").alias("places")).where("places > 1")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("key") == F.col("first.key")) & (F.col("place") == 1)
+    return placed.join(firsts, "group").select(
+        "doc_id", "line", "last_line", "n_words", F.col("first.doc_id").alias("group_doc_id"), F.col("first.line").alias("group_line"), (~stays).alias("removed"),
     )
 
 

@@ -122,7 +122,7 @@ def test_repeated_paragraphs(docs, texts, empty):
                 label = [new if x == old else x for x in label]
     sizes = collections.Counter(label)
     want = {lines[a][0]: lines[label[a]][0] for a in range(len(lines)) if sizes[label[a]] > 1}
-    rows = paragraphs.repeated_paragraphs(docs).collect()
+    rows = paragraphs.repeated_paragraphs(docs, least_words=5).collect()
     assert {(r["doc_id"], r["line"]): (r["group_doc_id"], r["group_line"]) for r in rows} == want
     assert sum(not r["removed"] for r in rows) == len(set(want.values()))
     assert paragraphs.repeated_paragraphs(empty).count() == 0
@@ -130,10 +130,30 @@ def test_repeated_paragraphs(docs, texts, empty):
 
 def test_short_lines_are_paragraphs(spark):
     rows = [(1, "one two three four five\nonly four words here"), (2, "only four words here\nOne two  three four five"), (3, "one two three four six")]
-    found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string"), least_words=5).collect()
     assert {(r["doc_id"], r["line"], r["group_doc_id"], r["group_line"], r["removed"]) for r in found} == {(1, 0, 1, 0, False), (2, 1, 1, 0, True)}
 
 
+def test_wrapped_passages_are_paragraphs(spark):
+    """One made-up passage in lines of six words, after different beginnings; single short lines repeat too."""
+    passage = "\n".join(" ".join(f"w{i * 6 + j}" for j in range(6)) for i in range(8))
+    rows = [(1, f"a heading of five words\n\n{passage}"), (2, f"x y\n{passage}\n{'end ' * 30}"), (3, f"a heading of five words\n{'other words here ' * 9}")]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # Four lines make 20 words, so a paragraph begins at each of the first five lines.
+    assert {(r["doc_id"], r["line"], r["last_line"], r["removed"]) for r in found} == {
+        (d, first + i, first + i + 3, d == 2) for d, first in ((1, 2), (2, 1)) for i in range(5)
+    }
+
+
+def test_overlapping_paragraphs_do_not_repeat_each_other(spark):
+    """A made-up text in short lines, once as such and once in two equal rows."""
+    text = "a\nb\n" + " ".join(f"x{i}" for i in range(15)) + "\n" + " ".join(f"y{i}" for i in range(15))
+    once = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert paragraphs.repeated_paragraphs(once).count() == 0
+    twice = paragraphs.repeated_paragraphs(once.unionByName(once)).collect()
+    assert sorted((r["line"], r["removed"]) for r in twice)[:2] == [(0, False), (0, True)]
+
+
 def test_hot_band_value_is_dealt_to_many_calls(spark):
     members = spark.range(400).selectExpr("id as same", "0 as band", "7L as value", "400L as n")
     rows = paragraphs.deal(members, block=10, call=100).collect()
@@ -198,7 +218,7 @@ def test_mix(docs, empty):
         targets |= {n: 3 * sources[n][0] for n in above}
         left -= sum(3 * sources[n][0] for n in above)
     for name, (_, taken, target) in sources.items():
-        assert target == pytest.approx(targets[name]) and abs(taken - target) <= 40
+        assert target == pytest.approx(targets[name]) and abs(taken - target) <= 0.5
     mixed = mixing.mix_documents(docs, block_words=16)
     assert mixed.columns == docs.columns
     words = sum(len(WORD.findall(r["text"])) for r in mixed.collect())
@@ -206,6 +226,19 @@ def test_mix(docs, empty):
     assert mixing.mix_counts(empty).count() == 0
 
 
+def test_small_sources_reach_their_targets(spark):
+    """Made-up sources of 10 to 5,000 words; what the shards take adds up to the same mix."""
+    sizes = {"a": 5000, "b": 10, "c": 20, "d": 65, "e": 700}
+    docs = spark.createDataFrame([(i, s, "w " * n) for i, (s, n) in enumerate(sizes.items())], "doc_id long, source string, text string")
+    taken = {r["source"]: (r["taken"], r["target"]) for r in mixing.mix_counts(docs).collect()}
+    assert all(abs(words - target) <= 0.5 for words, target in taken.values()) and taken["b"][0] == 30
+    shards = mixing.mix_shards(docs, shards=4).collect()
+    assert {r["shard"] for r in shards} == {0, 1, 2, 3}
+    for source in sizes:
+        assert sum(r["words"] for r in shards if r["source"] == source) == taken[source][0]
+    assert all(600 < r["words"] < 2400 for r in shards if r["source"] == "a")  # about 1,300 each
+
+
 def test_targets_of_equal_sources_add_up(spark):
     sized = spark.createDataFrame([(x, 100) for x in "abcd"], "source string, size long")
     targets = {r["source"]: r["target"] for r in mixing.source_targets(sized).collect()}
