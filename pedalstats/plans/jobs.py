@@ -20,6 +20,7 @@ from pedalstats.operators import (
 from pedalstats.sources import history as hist
 from pedalstats.sources import store, tables
 from pedalstats.sources import zones as districts
+from pedalstats.sources.sizing import broadcast_if_small
 from pedalstats.streaming import current
 
 log = logging.getLogger(__name__)
@@ -80,6 +81,14 @@ def _stored_hourly(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     return store.store(_hourly(spark, data_dir), run, "weather_hourly")
 
 
+def _hourly_of(spark: SparkSession, data_dir: str, readings: DataFrame, selected: DataFrame, run: str) -> DataFrame:
+    """The stored hours of all sites under which the selected counters were read; other replies are not parsed."""
+    chosen = readings.join(selected.select("sensor_id"), "sensor_id", "left_semi")
+    sites = store.store(chosen.select(F.col("site").alias("site_name")).distinct(), run, "selected_sites")
+    replies = tables.weather_responses(spark, data_dir).join(broadcast_if_small(sites), "site_name", "left_semi")
+    return store.store(weather.weather_hourly(replies), run, "weather_hourly")
+
+
 def _regression_readings(spark: SparkSession, data_dir: str, centroids=None) -> DataFrame:
     centroids = centroids if centroids is not None else _centroids(spark, data_dir)
     return cleaning.regression_readings(tables.count_rows(spark, data_dir), centroids)
@@ -97,8 +106,9 @@ def _regression_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     run, centroids = store.new_run_dir(spark, "regression_sample"), _centroids(spark, data_dir)
     readings = store.store(_regression_readings(spark, data_dir, centroids), run, "regression_readings")
     panel = regression.regression_panel(readings)
-    selected = spatial.farthest_sensor_per_zone(spatial.sensor_positions(readings, panel, centroids))
-    return regression.regression_sample(readings, selected, _stored_hourly(spark, data_dir, run))
+    positions = spatial.sensor_positions(readings, panel, centroids)
+    selected = store.store(spatial.farthest_sensor_per_zone(positions), run, "selected_counters")
+    return regression.regression_sample(readings, selected, _hourly_of(spark, data_dir, readings, selected, run))
 
 
 def _fitted(spark: SparkSession, data_dir: str):
@@ -713,7 +723,7 @@ def weather_effect_study(spark: SparkSession, data_dir: str) -> DataFrame:
     selected = store.store(spatial.farthest_sensor_per_zone(positions), run, "selected_counters")
     store.store(spatial.selection_summary(selected), run, "selection_summary")
     store.store(spatial.uncovered_zones(selected), run, "uncovered_zones")
-    hourly = _stored_hourly(spark, data_dir, run)
+    hourly = _hourly_of(spark, data_dir, readings, selected, run)
     sample = store.store(regression.regression_sample(readings, selected, hourly), run, "regression_sample")
     design = store.store(regression.design_matrix(sample), run, "design_matrix")
     fit = regression.fit_ols(design)
