@@ -68,6 +68,16 @@ def test_quality_band_tells_tables_from_two_languages(spark):
     assert 2000 in kept and not any(1000 + i in kept for i in range(10)) and len(kept) > 295
 
 
+def test_quality_bands_follow_the_languages_of_the_data(spark):
+    pick = random.Random(6)  # made-up words; the rarest language has a script of its own
+    letters = {"en": "etaoinshr", "it": "aeioulnrt", "el": "αεηιοντσκ"}
+    words = {x: ["".join(pick.choices(s, k=pick.randint(2, 9))) for _ in range(200)] for x, s in letters.items()}
+    rows = [(i, " ".join(pick.choices(words[x], k=pick.randint(80, 300))), x) for i, x in enumerate(["en", "it"] * 200 + ["el"] * 20)]
+    found = quality.good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    kept = {r["doc_id"] for r in found.collect()}
+    assert kept >= set(range(400, 420)) and len(kept) > 410
+
+
 def test_simhash_groups(docs, texts, empty):
     def fingerprint(text):
         words = WORD.findall(lower(text or ""))
