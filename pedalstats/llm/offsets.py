@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
+#: Rows of a bucket, where rows carry whole texts and the buckets follow their number.
+BUCKET_ROWS = 20_000
 
 
-def with_offsets(df: DataFrame, value: str, keys: list[str], group: list[str] | None = None) -> DataFrame:
+def with_offsets(df: DataFrame, value: str, keys: list[str], group: list[str] | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Add ``offset`` (sum of ``value`` over the rows before this one), ``total`` (over the group),
     ``bucket`` and ``place``; the group, ``bucket`` and ``place`` together name one row.
 
     ``group`` columns must not be null. Rows equal in all ``keys`` take their places in any order.
     """
     group = group or []
-    dealt = df.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int"))
+    dealt = df.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     ordered = Window.partitionBy(*group, "bucket").orderBy(*keys)
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     placed = dealt.withColumns(

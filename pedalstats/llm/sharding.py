@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstats.llm.offsets import with_offsets
+from pedalstats.llm.offsets import BUCKET_ROWS, BUCKETS, with_offsets
 from pedalstats.llm.permutation import permute
 from pedalstats.sources.tables import read_table
 
@@ -29,7 +29,8 @@ def shard_rows(df: DataFrame, keys: list[str], shards: int = SHARDS, seed: int =
     names = [c for c in df.columns if c not in ("shard", "slot")]
     inner = {c: f"in_{i}" for i, c in enumerate(names)}
     rows = df.select(*(F.col(f"`{c}`").alias(a) for c, a in inner.items()), F.lit(1).alias("one"))
-    numbered = with_offsets(rows, "one", [inner[k] for k in keys])
+    buckets = max(BUCKETS, df.count() // BUCKET_ROWS)  # so that a task's share does not grow with the table
+    numbered = with_offsets(rows, "one", [inner[k] for k in keys], buckets=buckets)
     shard, slot = locate(F.col("offset"), F.col("total"), shards, seed)
     placed = numbered.withColumns({"shard": shard, "slot": slot})
     return placed.select(*(F.col(a).alias(c) for c, a in inner.items()), "shard", "slot")

@@ -6,7 +6,7 @@ import itertools
 
 import numpy as np
 
-from pedalstats.llm import derivatives, dom, field, kneser_ney, main_text, markov, permutation
+from pedalstats.llm import derivatives, dom, field, kneser_ney, main_text, markov, offsets, permutation
 
 
 def test_markov_counts_and_likelihoods_match_enumeration():
@@ -86,12 +86,34 @@ def test_main_text_of_held_out_pages(spark):
 
 
 def test_derived_records_refer_to_their_response(spark):
-    rows = [("<urn:uuid:1>", "http://a/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nX: y\r\n", "<title>T</title><p>Hi"), (None,) * 5]
-    found = derivatives.derive_records(spark.createDataFrame(rows, "record_id string, target_uri string, warc_date string, http_header string, body string")).collect()
-    assert len(found) == 4 and len({r["record_id"] for r in found}) == 4
-    meta, text = (next(r for r in found if r["refers_to"] == "<urn:uuid:1>" and r["warc_type"] == k) for k in ("metadata", "conversion"))
-    assert meta["concurrent_to"] == text["record_id"] and text["block"] == "Hi"
+    schema = "record_id string, target_uri string, warc_date string, http_header string, body string, payload_digest string, more int"
+    head, long = "HTTP/1.1 200 OK\r\nX: y\r\n", "word " * 200_000
+    rows = [  # the second page was not UTF-8, so its digest is not that of the decoded text; the third comes twice
+        ("<urn:uuid:1>", "http://a/", "2024-01-01T00:00:00Z", head, "<title>T</title><p>Hi", None, 1),
+        ("<urn:uuid:2>", "http://b/", "2024-01-01T00:00:00Z", head, "<p>caf\u00e9", "sha1:OWNDIGEST", 1),
+        *[("<urn:uuid:3>", "http://c/", None, None, f"<p>{long}", None, 1)] * 2,
+        (None,) * 7,
+    ]
+    responses = spark.createDataFrame(rows, schema)
+    found = derivatives.derive_records(responses).collect()
+    assert len(found) == 10 and len({r["record_id"] for r in found}) == 8
+    of = lambda n, kind: next(r for r in found if r["refers_to"] == f"<urn:uuid:{n}>" and r["warc_type"] == kind)
+    meta, text = of(1, "metadata"), of(1, "conversion")
+    assert meta["related_to"] == text["record_id"] and f"conversion-record: {text['record_id']}\r\n" in meta["block"] and text["block"] == "Hi"
     assert "source-header: X: y\r\n" in meta["block"] and derivatives.digest(rows[0][4].encode()) in meta["block"]
+    assert "source-payload-digest: sha1:OWNDIGEST\r\n" in of(2, "metadata")["block"] and of(2, "conversion")["source_payload_digest"] == "sha1:OWNDIGEST"
+    assert of(3, "conversion")["block"] == long.strip()
     for r in found:
         assert r["block_digest"] == derivatives.digest(r["block"].encode()) and r["content_length"] == len(r["block"].encode())
         assert f"WARC-Refers-To: {r['refers_to']}\r\n" in r["header"]
+    assert derivatives.derive_records(responses.limit(0)).count() == 0
+
+
+def test_running_totals_do_not_depend_on_bucket_contents(spark):
+    values = [(i % 7, i) for i in range(200)] + [(None, 5)] * 3
+    for buckets in (1, 5, 1024):
+        rows = offsets.with_offsets(spark.createDataFrame(values, "k int, v long"), "v", ["k", "v"], buckets=buckets).collect()
+        end = 0
+        for r in sorted(rows, key=lambda r: (r["offset"], r["v"])):
+            assert r["offset"] == end and r["total"] == sum(v for _, v in values)
+            end += r["v"]
