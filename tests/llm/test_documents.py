@@ -271,6 +271,15 @@ def test_scores(docs, texts, empty):
     assert scoring.score_texts(empty).count() == 0
 
 
+def test_encoded_rows_are_no_larger_than_their_texts(docs, texts):
+    rows = {r["doc_id"]: r for r in scoring.encode(docs).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(texts):
+        length = len(WORD.findall(text or "")) + 1
+        assert len(rows[i]["tokens"]) == length and len(rows[i]["classes"]) == 2 * length
+    assert 0 < sum(r["words"] is not None for r in rows.values()) <= docs.rdd.getNumPartitions()
+
+
 def test_training_does_not_depend_on_the_first_chunk(spark):
     parts = [spark.createDataFrame([(i, f"{a} {b} " * 40) for i in range(20)], "doc_id long, text string").coalesce(1) for a, b in (("red", "blue"), ("one", "two"))]
     one, two = map(scoring.encode, parts)
