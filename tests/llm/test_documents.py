@@ -58,6 +58,13 @@ def test_quality_counts(docs, texts, empty):
     assert quality.good_documents(empty).count() == 0
 
 
+def test_every_occurrence_of_an_ngram_counts(spark):
+    rows = [(1, "ab" * 20, "en"), (2, "ab" * 10, "en"), (3, "ab" * 5, "fr")]
+    found = quality.count_grams(spark.createDataFrame(rows, "doc_id long, text string, language string")).collect()
+    assert sorted(r["n"] for r in found if r["language"] == "en") == [2, 2, 2, 26, 28]
+    assert sum(r["n"] for r in found if r["language"] == "fr") == 10
+
+
 def test_quality_band_tells_tables_from_two_languages(spark):
     pick = random.Random(4)  # made-up words of two languages
     words = {x: ["".join(pick.choices(letters, k=pick.randint(3, 8))) for _ in range(60)] for x, letters in (("en", "abcdefgh"), ("fr", "mnopqrst"))}
