@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalstats.operators.cleaning import TYPED_COUNT_ROWS_SQL, is_clean_reading, parse_and_keep, without_overlong
+from pedalstats.sources.store import unsorted_partitions
 from pedalstats.streaming.incremental import COUNT_ROWS_SCHEMA
 
 STORED_SCHEMA = "sensor_id string, ts timestamp_ntz, source_file string, best struct<passages: double, site: string>, year int"
 
 
 def best_per_file(lines: DataFrame) -> DataFrame:
-    """The largest count per counter, time and file (then the greatest site) among usable lines."""
-    kept = parse_and_keep(without_overlong(lines), is_clean_reading)
+    """The largest count per counter, time and file (then the greatest site) among usable lines.
+
+    A best line is found by sorting, so lines are dealt out by counter and time first: whole input
+    splits would be sorted otherwise.
+    """
+    kept = parse_and_keep(without_overlong(lines), is_clean_reading).repartition("sensor_id", "_ts")
     best = F.max(F.struct(F.col("_passages").alias("passages"), F.col("site_name").alias("site")))
     return (
         kept.groupBy("sensor_id", F.col("_ts").alias("ts"), "source_file")
@@ -37,7 +42,8 @@ def add_new_lines(
     """
 
     def add(batch: DataFrame, _: int) -> None:
-        best_per_file(batch).write.mode("append").partitionBy("year").parquet(table_dir)
+        with unsorted_partitions(batch.sparkSession):
+            best_per_file(batch).write.mode("append").partitionBy("year").parquet(table_dir)
 
     lines = spark.readStream.schema(COUNT_ROWS_SCHEMA).option("maxFilesPerTrigger", max_files_per_batch).parquet(incoming)
     return (
@@ -58,6 +64,7 @@ def current_readings(spark: SparkSession, table_dir: str, source_files: DataFram
     last = F.max(F.struct("modified_at", "source_file", "best")).alias("last")
     return (
         stored.join(written, "source_file", "left")
+        .repartition("sensor_id", "ts")
         .groupBy("sensor_id", "ts")
         .agg(last)
         .select("sensor_id", "ts", "last.best.site", "last.best.passages", "last.source_file")

@@ -42,3 +42,9 @@ def test_job_goes_on_after_the_files_it_has_added(spark, tmp_path, monkeypatch):
     more = [_line("1", "A", "5", 1, "2018-a.csv"), _line("2", "B", "7", 0, "2018-a.csv")]
     spark.createDataFrame(more, COUNT_ROWS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{city}/count_rows.parquet")
     assert jobs.current_readings(spark, city).count() == 3 and seen == [2]
+
+
+def test_lines_are_dealt_out_before_the_best_is_picked(spark, capsys):
+    current.best_per_file(spark.createDataFrame([], COUNT_ROWS_SCHEMA)).explain()
+    plan = capsys.readouterr().out  # the scan comes last
+    assert "Aggregate" in plan and plan.rindex("Exchange") > plan.rindex("Aggregate")
