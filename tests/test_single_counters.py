@@ -149,6 +149,22 @@ def test_missed_hours_of_a_small_counter(spark):
     assert (total["hours_read"], total["hours_missed"], total["counted"]) == (2, 2, 12.0)
 
 
+def test_each_turn_deals_out_the_hours_once_by_counter_and_once_by_hour(spark, tmp_path):
+    at = dt.datetime(2024, 1, 1)
+    rows = [(s, at + dt.timedelta(hours=h), float(h % 24)) for s in "abc" for h in range(0, 96, 2)]
+    clean = spark.createDataFrame(rows, "sensor_id string, ts timestamp_ntz, passages double")
+    moves = []
+
+    def keep(df, name):
+        moves.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return store.store(df, str(tmp_path), name)
+
+    hours = keep(gaps.estimated_hours(clean, keep), "hours")
+    # The first step also gathers the readings of each hour.
+    assert moves == [2, 1, 1, 1, 0]
+    assert hours.count() == 3 * 95 and hours.where("estimate is null").count() == 0
+
+
 def test_hidden_hours_are_estimated_better_than_by_their_weekday_median(spark):
     clean = cleaning.typed_readings(tables.count_rows(spark, f"{data_root()}/sf0.01"))
     hour = F.col("ts") - F.make_dt_interval(F.lit(0), F.lit(0), F.minute("ts"), F.extract(F.lit("SECOND"), F.col("ts")))
