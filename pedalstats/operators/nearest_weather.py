@@ -15,6 +15,12 @@ from pedalstats.operators.weather import JOINED_NAMES, WEATHER_HOURLY_SQL
 CALL_VALUES = 500_000
 # Distances held at once within a call.
 BLOCK = 4_000_000
+# Stations looked up for each place; hours in which none of them has a value are compared with all.
+NEIGHBOURS = 8
+# Places or stations that are compared as one block.
+BLOCK_POINTS = 64
+# Pairs of place and hour settled at once.
+PAIRS = 250_000
 
 
 def _nearest_hour(ts: str) -> F.Column:
@@ -46,26 +52,111 @@ def nearest_values(
     return found, distance
 
 
+def _blocks(points: np.ndarray, size: int = BLOCK_POINTS) -> list[np.ndarray]:
+    """Row numbers of ``points`` in blocks of neighbours, by halving the longer side."""
+    done, left = [], [np.arange(len(points))]
+    while left:
+        rows = left.pop()
+        if len(rows) <= size:
+            done.append(rows)
+            continue
+        part = points[rows]
+        rows = rows[np.argsort(part[:, np.ptp(part, axis=0).argmax()], kind="stable")]
+        left += [rows[: len(rows) // 2], rows[len(rows) // 2 :]]
+    return done
+
+
+def nearest_stations(places: np.ndarray, stations: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and distances of the ``k`` stations nearest to each place, nearest first.
+
+    Places and stations are compared in blocks; a block of stations too far away for every place
+    of a block is left out, so the work follows the number of places and not that of pairs.
+    """
+    k = min(k, len(stations))
+    near, away = np.zeros((len(places), k), dtype=int), np.zeros((len(places), k))
+    blocks = _blocks(stations)
+    low, high = (np.array([f(stations[b], axis=0) for b in blocks]) for f in (np.min, np.max))
+    sizes = np.array([len(b) for b in blocks])
+
+    def distances(of: np.ndarray, to: np.ndarray) -> np.ndarray:
+        return np.sqrt((of[:, :1] - to[:, 0]) ** 2 + (of[:, 1:] - to[:, 1]) ** 2)
+
+    for rows in _blocks(places):
+        part = places[rows]
+        gap = np.maximum(np.maximum(low - part.max(axis=0), part.min(axis=0) - high), 0)
+        least = np.sqrt((gap**2).sum(axis=1))
+        order = np.argsort(least, kind="stable")
+        first = order[: np.searchsorted(np.cumsum(sizes[order]), k) + 1]
+        reach = np.partition(distances(part, stations[np.concatenate([blocks[i] for i in first])]), k - 1, axis=1)[:, k - 1].max()
+        # Wider than any rounding error of the gaps.
+        among = np.concatenate([blocks[i] for i in np.flatnonzero(least <= reach * (1 + 1e-9) + 1e-12)])
+        found = distances(part, stations[among])
+        closest = np.argpartition(found, k - 1, axis=1)[:, :k]
+        found = np.take_along_axis(found, closest, axis=1)
+        by_distance = np.argsort(found, axis=1, kind="stable")
+        near[rows] = among[np.take_along_axis(closest, by_distance, axis=1)]
+        away[rows] = np.take_along_axis(found, by_distance, axis=1)
+    return near, away
+
+
+def values_by_hour(
+    places: np.ndarray, stations: np.ndarray, site_rank: np.ndarray, values: np.ndarray, place: np.ndarray, hour: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """``nearest_values`` for pairs of a row of ``places`` and a column of ``values`` (station by hour).
+
+    The stations next to a place are looked up once for all hours. Pairs that these do not settle are
+    compared with every station.
+    """
+    found, distance = np.full(len(place), np.nan), np.full(len(place), np.nan)
+    ever = ~np.isnan(values).all(axis=1)
+    stations, site_rank, values = stations[ever], site_rank[ever], values[ever]
+    open_pairs = np.flatnonzero(~np.isnan(values).all(axis=0)[hour]) if len(stations) else np.array([], dtype=int)
+    if not len(open_pairs):
+        return found, distance
+    near, away = nearest_stations(places, stations)
+    rest = []
+    for pairs in np.array_split(open_pairs, len(open_pairs) // PAIRS + 1):
+        of, far = near[place[pairs]], away[place[pairs]]
+        value = values[of, hour[pairs][:, None]]
+        has = ~np.isnan(value)
+        least = np.where(has, far, np.inf).min(axis=1)
+        tied = has & (far == least[:, None])
+        rank = np.where(tied, site_rank[of], np.inf)
+        tied &= rank == rank.min(axis=1)[:, None]
+        # A station just as far as the last one looked up may have been left out.
+        sure = has.any(axis=1) & ((least < far[:, -1]) | (near.shape[1] == len(stations)))
+        found[pairs[sure]] = np.where(tied, value, np.inf).min(axis=1)[sure]
+        distance[pairs[sure]] = least[sure]
+        rest.append(pairs[~sure])
+    rest = np.concatenate(rest)
+    rest = rest[np.argsort(hour[rest], kind="stable")]
+    for pairs in np.split(rest, np.flatnonzero(np.diff(hour[rest])) + 1) if len(rest) else []:
+        found[pairs], distance[pairs] = nearest_values(places[place[pairs]], stations, site_rank, values[:, hour[pairs[0]]])
+    return found, distance
+
+
 def _search(readings: pa.Table, weather: pa.Table) -> pa.Table:
     """The readings of some hours with the weather of these hours."""
-    places, place = np.unique(np.stack([readings["lat"].to_numpy(), readings["lon"].to_numpy()], axis=1), axis=0, return_inverse=True)
-    hours = pc.fill_null(readings["hour"], -(2**62)).to_numpy()
-    sites = pc.fill_null(weather["site"], "").combine_chunks().dictionary_encode()
-    names = [x.encode() for x in sites.dictionary.to_pylist()]
-    rank = np.argsort(np.argsort(np.array(names, dtype=object))) if names else np.array([], dtype=int)
-    site = rank[sites.indices.to_numpy()] if names else np.array([], dtype=int)
-    stations = np.stack([weather["w_lat"].to_numpy(), weather["w_lon"].to_numpy()], axis=1)
-    at, order = weather["w_hour"].to_numpy(), np.argsort(weather["w_hour"].to_numpy(), kind="stable")
-    by_hour = np.argsort(hours, kind="stable")
-    columns = {name: np.full(len(hours), np.nan) for name in JOINED_NAMES.values()}
-    farthest = np.full(len(hours), np.nan)
-    for hour in np.unique(hours):
-        rows = by_hour[np.searchsorted(hours[by_hour], hour) : np.searchsorted(hours[by_hour], hour, side="right")]
-        here = order[np.searchsorted(at[order], hour) : np.searchsorted(at[order], hour, side="right")]
-        asked, back = np.unique(place.ravel()[rows], return_inverse=True)
-        for name, column in columns.items():
-            value, distance = nearest_values(places[asked], stations[here], site[here], weather[name].to_numpy()[here])
-            column[rows] = value[back]
+    columns = {name: np.full(len(readings), np.nan) for name in JOINED_NAMES.values()}
+    farthest = np.full(len(readings), np.nan)
+    if len(readings) and len(weather):
+        places, place = np.unique(np.stack([readings["lat"].to_numpy(), readings["lon"].to_numpy()], axis=1), axis=0, return_inverse=True)
+        sites = pc.fill_null(weather["site"], "").combine_chunks().dictionary_encode()
+        names = [x.encode() for x in sites.dictionary.to_pylist()]
+        rank = np.argsort(np.argsort(np.array(names, dtype=object)))[sites.indices.to_numpy()]
+        at = np.stack([rank, weather["w_lat"].to_numpy(), weather["w_lon"].to_numpy()], axis=1)
+        stations, station = np.unique(at, axis=0, return_inverse=True)
+        hours, column = np.unique(weather["w_hour"].to_numpy(), return_inverse=True)
+        asked = pc.fill_null(readings["hour"], -(2**62)).to_numpy()
+        hour = np.minimum(np.searchsorted(hours, asked), len(hours) - 1)
+        rows = np.flatnonzero(hours[hour] == asked)
+        pairs, back = np.unique(place.ravel()[rows] * len(hours) + hour[rows], return_inverse=True)
+        for name, of_readings in columns.items():
+            values = np.full((len(stations), len(hours)), np.nan)
+            # A null and an empty site name count as one; the smaller value stays.
+            np.fmin.at(values, (station.ravel(), column), weather[name].to_numpy())
+            value, distance = values_by_hour(places, stations[:, 1:], stations[:, 0], values, pairs // len(hours), pairs % len(hours))
+            of_readings[rows] = value[back]
             farthest[rows] = np.fmax(farthest[rows], distance[back])
     kept = readings.drop_columns(["call", "hour", "lat", "lon"])
     for name, column in (columns | {"distance": farthest}).items():
