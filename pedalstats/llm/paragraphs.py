@@ -15,13 +15,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalstats.llm.batches import pieces, split_words
 from pedalstats.llm.components import components, link
 from pedalstats.sources.store import new_run_dir, store
-from pedalstats.sources.tables import read_table
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -177,10 +176,11 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     schema = "doc_id long, key long, line int, last_line int, n_words long, same long, bands array<long>"
     lines = store(keyed.mapInArrow(_find_lines(max(SHINGLE, least_words)), schema), folder, "lines")
-    classes = lines.groupBy("same").agg(F.min(F.struct("key", "line", "last_line")).alias("example"), F.first("bands").alias("bands"))
-    banded = classes.select("same", "example", F.posexplode("bands").alias("band", "value"))
+    banded = lines.groupBy("same").agg(F.first("bands").alias("bands")).select("same", F.posexplode("bands").alias("band", "value"))
     members = store(banded.withColumn("n", F.count("*").over(Window.partitionBy("band", "value"))).where("n > 1"), folder, "members")
-    wanted = members.select("same", "example.*").distinct().groupBy("key").agg(F.collect_list(F.struct("same", "line", "last_line")).alias("wanted"))
+    compared = lines.join(members.select("same").distinct(), "same", "left_semi")
+    examples = compared.groupBy("same").agg(F.min(F.struct("key", "line", "last_line")).alias("example"))
+    wanted = examples.select("same", "example.*").groupBy("key").agg(F.collect_list(F.struct("same", "line", "last_line")).alias("wanted"))
     one_each = keyed.join(wanted.hint("merge"), "key")
     sets = store(one_each.select("text", "wanted").mapInArrow(_find_sets, "same long, shingles array<long>"), folder, "sets").dropDuplicates(["same"])
     called = deal(members).join(sets.hint("merge"), "same")
@@ -198,8 +198,3 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
     return placed.join(firsts, "group").select(
         "doc_id", "line", "last_line", "n_words", F.col("first.doc_id").alias("group_doc_id"), F.col("first.line").alias("group_line"), (~stays).alias("removed"),
     )
-
-
-def document_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate paragraphs of all documents."""
-    return repeated_paragraphs(read_table(spark, data_dir, "documents"))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from pedalstats.llm import contamination, mixing, paragraphs, quality, repeats, scoring, sharding, simhash
+from pedalstats.llm import contamination, mixing, paragraphs, passages, quality, repeats, scoring, sharding, simhash
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, row string, n long"
@@ -171,6 +171,27 @@ def test_overlapping_paragraphs_do_not_repeat_each_other(spark):
     assert sorted((r["line"], r["removed"]) for r in twice)[:2] == [(0, False), (0, True)]
 
 
+def test_passages_inside_longer_paragraphs(spark, tmp_path):
+    """One made-up passage of 50 words in the middle of long lines, broken differently; 24 words repeat too."""
+    passage = [f"w{i}" for i in range(50)]
+    around = {d: [f"{d}x{i}" for i in range(300)] for d in range(1, 5)}
+    rows = [
+        (1, " ".join(around[1][:200] + passage + around[1][200:])),
+        (2, "short\n" + " ".join(around[2] + passage[:30]) + "\n" + " ".join(passage[30:] + around[2]).upper()),
+        (3, " ".join(around[3] + passage[:24])),
+        (4, "go round " * 200),
+        (5, None),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in passages.repeated_passages(docs.unionByName(docs)).collect()}
+    assert {d: (r["group_doc_id"], r["group_line"], r["removed"]) for d, r in found.items()} == {1: (1, 0, False), 2: (1, 0, True)}
+    for d, begin in ((1, 200), (2, 301)):
+        assert begin <= found[d]["first_word"] and found[d]["first_word"] + found[d]["n_words"] <= begin + 50
+        assert found[d]["n_words"] >= 25
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r["doc_id"] for r in passages.document_paragraphs(spark, str(tmp_path)).collect()} == {1, 2}
+
+
 def test_hot_band_value_is_dealt_to_many_calls(spark):
     members = spark.range(400).selectExpr("id as same", "0 as band", "7L as value", "400L as n")
     rows = paragraphs.deal(members, block=10, call=100).collect()
