@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import gzip
 import math
 from pathlib import Path
 
@@ -185,6 +186,24 @@ def test_weather_export_files(spark, city, run_dir):
     assert {r[1] for r in body} == {""}
 
 
+def compressed_series(folder):
+    """Site, hour and value of a measure's exported lines, in the order of its gzip files."""
+    parts = [list(csv.reader(gzip.open(f, "rt"))) for f in sorted(Path(folder).glob("part-*"))]
+    assert all(p[0] == ["site", "zone_label", "lat", "lon", "ts", "measure_name", "value"] for p in parts)
+    return [(r[0], r[4][:16], r[6]) for p in parts for r in p[1:]]
+
+
+def test_audited_export_is_compressed(spark, city, run_dir):
+    actual = {(r["measure_name"], r["year"]): r["actual"] for r in jobs.weather_export_audit(spark, city).collect()}
+    assert actual["temperature_apparente", 2018] == 6
+    assert compressed_series(f"{run_dir}/weather_export_audit/csv/temperature_apparente") == [
+        (site, f"2018-01-01T0{hour}:00", value)
+        for site, values in (("Centre", ("7.0", "")), ("East", ("1.0", "3.0")), ("Elsewhere", ("50.0", "50.0")))
+        for hour, value in enumerate(values)
+    ]
+    assert spark.read.parquet(f"{run_dir}/weather_export_audit/differences").count() == 0
+
+
 def test_weather_zone_study(spark, city, run_dir):
     january = dt.date(2018, 1, 1)
     got = rows(jobs.weather_zone_study(spark, city))

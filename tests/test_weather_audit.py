@@ -22,6 +22,18 @@ def test_export_keeps_names(spark, tmp_path):
     assert [r["surplus"] for r in weather.export_differences(exported, read.where("site <> 'back\\\\slash'")).collect()] != []
 
 
+def test_differences_count_copies_and_nulls(spark):
+    schema = "site string, zone_label string, lat double, lon double, ts timestamp_ntz, measure_name string, value double"
+    t = dt.datetime(2021, 1, 1)
+    same = [("A", None, 1.0, 2.0, t + dt.timedelta(hours=h), "m", float(h)) for h in range(3000)]
+    one, other, swapped = ("B", None, 1.0, None, t, "m", 1.0), ("B", None, None, 1.0, t, "m", 1.0), ("B", None, 1.0, 0.0, None, "m", -0.0)
+    written = spark.createDataFrame([*same, one, one, one, swapped], schema)
+    read = spark.createDataFrame([*same[::-1], one, other, (*swapped[:6], 0.0)], schema)
+    got = {tuple(r) for r in weather.export_differences(written, read).collect()}
+    assert got == {(*one, 2), (*other, -1)}
+    assert weather.export_differences(written, written).count() == 0
+
+
 def test_audit_against_site_list(spark):
     t = dt.datetime(2021, 1, 1)
     listed = spark.createDataFrame([("A ", t), ("A", t), ("B", t), ("C", None)], "site string, ts timestamp_ntz")
