@@ -221,6 +221,14 @@ def test_weather_zone_study(spark, city, run_dir):
     assert spark.read.parquet(f"{stored}/weather_failures").count() == 27 - 2
 
 
+def test_weather_zone_study_series_are_compressed(spark, city, run_dir):
+    jobs.weather_zone_study(spark, city)
+    assert compressed_series(f"{run_dir}/weather_zone_study/weather_export/temperature_apparente") == [
+        ("Centre", "2018-01-01T00:00", "7.0"), ("Centre", "2018-01-01T01:00", ""),
+        ("East", "2018-01-01T00:00", "1.0"), ("East", "2018-01-01T01:00", "3.0"),
+    ]
+
+
 def test_weather_effect_study(spark, tmp_path, run_dir):
     days = ["2021-03-02", "2022-03-02", "2023-03-02", "2024-03-04", "2024-03-05"]
     logs = [1, 3, 2, 5, 4]
